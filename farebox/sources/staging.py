@@ -43,8 +43,8 @@ def write_staging(trips: DataFrame, root: str, source_month: str) -> None:
 def read_staging(spark: SparkSession, root: str) -> DataFrame:
     """All staged months as one table, schemas merged across months.
 
-    Columns come back in staging order: raw columns, columns a later month
-    added, derived columns, then ``source_month``.
+    Columns come back in staging order: raw columns, derived columns,
+    ``source_month``, then columns that later months added.
     """
     df = (
         spark.read.option("mergeSchema", "true")
@@ -53,4 +53,4 @@ def read_staging(spark: SparkSession, root: str) -> DataFrame:
     )
     df = normalize_staging(df).withColumn(SOURCE_MONTH, F.col(SOURCE_MONTH).cast("string"))
     extras = [c for c in df.columns if c not in RAW_COLUMNS and c not in DERIVED_COLUMNS and c != SOURCE_MONTH]
-    return df.select(*RAW_COLUMNS, *extras, *DERIVED_COLUMNS, SOURCE_MONTH)
+    return df.select(*RAW_COLUMNS, *DERIVED_COLUMNS, SOURCE_MONTH, *extras)

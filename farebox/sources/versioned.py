@@ -1,0 +1,57 @@
+"""Versioned tables: every update writes a complete new version folder.
+
+A table is read from its newest committed version (one holding Spark's
+``_SUCCESS`` marker), so an update that stops midway is never seen, and a
+repeated update simply commits another version.  Listing goes through the
+Hadoop file system of the table's path, so the same code works on a local
+disk, HDFS or an object store.
+"""
+
+from __future__ import annotations
+
+import re
+
+from pyspark.sql import DataFrame, SparkSession
+
+_VERSION = re.compile(r"version=(\d+)$")
+
+
+def _fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    jpath = jvm.org.apache.hadoop.fs.Path(path)
+    return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jpath
+
+
+def committed_versions(spark: SparkSession, root: str) -> list[int]:
+    fs, jroot = _fs(spark, root)
+    if not fs.exists(jroot):
+        return []
+    versions = []
+    for status in fs.listStatus(jroot):
+        m = _VERSION.search(status.getPath().getName())
+        if status.isDirectory() and m:
+            marker = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")
+            if fs.exists(marker):
+                versions.append(int(m.group(1)))
+    return sorted(versions)
+
+
+def version_path(root: str, version: int) -> str:
+    return f"{root.rstrip('/')}/version={version:08d}"
+
+
+def read_latest(spark: SparkSession, root: str, schema) -> DataFrame:
+    """The newest committed version, or an empty table of ``schema``."""
+    versions = committed_versions(spark, root)
+    if not versions:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(version_path(root, versions[-1]))
+
+
+def write_next(df: DataFrame, root: str) -> int:
+    """Commit ``df`` as the next version; returns its number."""
+    spark = df.sparkSession
+    versions = committed_versions(spark, root)
+    nxt = (versions[-1] + 1) if versions else 1
+    df.write.mode("overwrite").parquet(version_path(root, nxt))
+    return nxt
