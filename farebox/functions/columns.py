@@ -5,9 +5,11 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Zero of the wall-clock time line; differences from it give epoch seconds
-# without any session time zone taking part.
-EPOCH_NTZ = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+
+def epoch_ntz() -> Column:
+    """Zero of the wall-clock time line; differences from it give epoch seconds
+    without any session time zone taking part."""
+    return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
 
 
 def as_col(value: Column | str) -> Column:
@@ -20,12 +22,12 @@ def epoch_seconds(ts: Column | str) -> Column:
     The fraction of a second is dropped first (floor), so two times in the same
     second give the same value.
     """
-    return F.timestamp_diff("SECOND", EPOCH_NTZ, F.date_trunc("second", as_col(ts)))
+    return F.timestamp_diff("SECOND", epoch_ntz(), F.date_trunc("second", as_col(ts)))
 
 
 def from_epoch_seconds(seconds: Column | str) -> Column:
     """Wall-clock TIMESTAMP_NTZ for a number of epoch seconds."""
-    return F.timestamp_add("SECOND", as_col(seconds), EPOCH_NTZ)
+    return F.timestamp_add("SECOND", as_col(seconds), epoch_ntz())
 
 
 def period_start(ts: Column | str, period_seconds: Column | int) -> Column:

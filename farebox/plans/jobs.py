@@ -39,6 +39,14 @@ class StagingReport:
     total_trips: int
 
 
+def _observed(observation: Observation) -> dict:
+    """Metrics of a finished action; empty when no row reached the observed node."""
+    try:
+        return dict(observation.get)
+    except Exception:
+        return {}
+
+
 def stage_trips(raw: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
     """Cleaned and enriched trips, ready for the staging area."""
     return enrich_trips(clean_trips(conform_raw(raw), rules))
@@ -66,8 +74,8 @@ def raw_to_staging(
         F.count(F.lit(1)).alias("total_trips"),
     )
     write_staging(staged, staging_root, source_month)
-    a, s = audit.get, staged_stats.get
-    initial, final = int(a["initial_count"]), int(a["final_count"])
+    a, s = _observed(audit), _observed(staged_stats)
+    initial, final = int(a.get("initial_count") or 0), int(a.get("final_count") or 0)
     removed = initial - final
     rate = None
     if initial:
@@ -98,7 +106,7 @@ def staging_to_marts(
         written = Observation(f"rows_{spec.name}_{uuid.uuid4().hex}")
         observed = mart.observe(written, F.count(F.lit(1)).alias("rows"))
         write_curated(observed, curated_root, spec)
-        counts.append((spec.name, int(written.get["rows"])))
+        counts.append((spec.name, int(_observed(written).get("rows") or 0)))
         schemas[spec.name] = mart.schema
     report = spark.createDataFrame(counts, "table_name string, row_count bigint")
     return report, schemas

@@ -50,6 +50,25 @@ DERIVED_COLUMNS = (
 STAGING_PARTITIONS = ("pickup_date", "time_of_day_category")
 SOURCE_MONTH = "source_month"
 
+# The full staged-trip schema, as read back from the staging area.
+STAGING_SCHEMA = T.StructType(
+    RAW_TRIP_SCHEMA.fields
+    + [
+        T.StructField("trip_duration_minutes", T.DoubleType()),
+        T.StructField("pickup_hour", T.IntegerType()),
+        T.StructField("pickup_day_of_week", T.IntegerType()),
+        T.StructField("pickup_date", T.DateType()),
+        T.StructField("time_of_day_category", T.StringType()),
+        T.StructField("day_type", T.StringType()),
+        T.StructField("average_speed_mph", T.DoubleType()),
+        T.StructField("payment_method", T.StringType()),
+        T.StructField("rate_code_desc", T.StringType()),
+        T.StructField("fare_per_mile", T.DoubleType()),
+        T.StructField("data_quality_flag", T.StringType()),
+        T.StructField(SOURCE_MONTH, T.StringType()),
+    ]
+)
+
 
 @dataclass(frozen=True)
 class MartSpec:

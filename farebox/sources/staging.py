@@ -13,9 +13,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.errors import AnalysisException
 
 from farebox.operators.enrich import normalize_staging
-from farebox.schemas import DERIVED_COLUMNS, RAW_COLUMNS, SOURCE_MONTH, STAGING_PARTITIONS
+from farebox.schemas import DERIVED_COLUMNS, RAW_COLUMNS, SOURCE_MONTH, STAGING_PARTITIONS, STAGING_SCHEMA
 
 
 def month_folder(root: str, source_month: str) -> str:
@@ -46,11 +47,13 @@ def read_staging(spark: SparkSession, root: str) -> DataFrame:
     Columns come back in staging order: raw columns, derived columns,
     ``source_month``, then columns that later months added.
     """
-    df = (
-        spark.read.option("mergeSchema", "true")
-        .option("basePath", root)
-        .parquet(root)
-    )
+    try:
+        df = spark.read.option("mergeSchema", "true").option("basePath", root).parquet(root)
+    except AnalysisException as err:
+        # A staging area whose months kept no trips holds no data files.
+        if "UNABLE_TO_INFER_SCHEMA" not in str(err):
+            raise
+        return spark.createDataFrame([], STAGING_SCHEMA)
     df = normalize_staging(df).withColumn(SOURCE_MONTH, F.col(SOURCE_MONTH).cast("string"))
     extras = [c for c in df.columns if c not in RAW_COLUMNS and c not in DERIVED_COLUMNS and c != SOURCE_MONTH]
     return df.select(*RAW_COLUMNS, *DERIVED_COLUMNS, SOURCE_MONTH, *extras)
