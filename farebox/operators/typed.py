@@ -46,7 +46,8 @@ def rule_broken(col: TypedColumn) -> Column:
     dec = _DECIMAL.fullmatch(col.sql_type)
     if dec:
         precision, scale = int(dec.group(1)), int(dec.group(2))
-        limit = F.lit(10 ** (precision - scale)).cast("decimal(38,0)")
+        # Same decimal type on both sides, so the comparison never rescales.
+        limit = F.lit(10 ** (precision - scale)).cast(f"decimal(38,{scale})")
         rounded = _rounded(c, scale)
         too_big = (c.isNotNull() & rounded.isNull()) | (F.abs(rounded) >= limit)
         expr = expr.when(too_big, NUMERIC_OVERFLOW)
