@@ -7,6 +7,7 @@ the shared scratch root, so repeated calls never disturb each other.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
 from farebox.operators import checks, reports
 from farebox.plans.jobs import raw_to_staging as stage_month
@@ -56,7 +57,8 @@ def register_external_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     stage_months(spark, data_dir, staging_root)
     staging_to_marts(spark, staging_root, curated_root)
     tables = [
-        ExternalTable("raw_trips", raw_root, ("dataset", "year", "month")),
+        # Month folders are two-digit text ("02"), as landing reports them.
+        ExternalTable("raw_trips", raw_root, ("dataset", "year", "month"), (("month", T.StringType()),)),
         ExternalTable("staging_trips", staging_root, ("source_month", "pickup_date", "time_of_day_category")),
     ] + [ExternalTable(spec.name, f"{curated_root}/{spec.name}", spec.partitions) for spec in MARTS]
     database = "farebox_lake_" + root.rsplit("/", 1)[-1][:12]

@@ -26,9 +26,13 @@ _WIDER = {
 
 @dataclass(frozen=True)
 class ExternalTable:
+    """A lake folder to register: its folder (partition) columns, and any of
+    their types to declare instead of inferring them from folder names."""
+
     name: str
     path: str
     partitions: tuple[str, ...] = ()
+    partition_types: tuple[tuple[str, T.DataType], ...] = ()
 
 
 def _wider(a: T.DataType, b: T.DataType) -> T.DataType:
@@ -82,7 +86,14 @@ def register_external_tables(spark: SparkSession, database: str, tables: Sequenc
     for table in tables:
         schema = folder_schema(spark, table.path)
         data = T.StructType([f for f in schema.fields if f.name not in table.partitions])
-        parts = T.StructType([f for f in schema.fields if f.name in table.partitions])
+        declared = dict(table.partition_types)
+        parts = T.StructType(
+            [
+                T.StructField(f.name, declared.get(f.name, f.dataType))
+                for f in schema.fields
+                if f.name in table.partitions
+            ]
+        )
         full = T.StructType(data.fields + parts.fields)
         qualified = f"`{database}`.`{table.name}`"
         spark.sql(f"DROP TABLE IF EXISTS {qualified}")

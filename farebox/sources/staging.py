@@ -51,9 +51,17 @@ def read_staging(spark: SparkSession, root: str) -> DataFrame:
         df = spark.read.option("mergeSchema", "true").option("basePath", root).parquet(root)
     except AnalysisException as err:
         # A staging area whose months kept no trips holds no data files.
-        if "UNABLE_TO_INFER_SCHEMA" not in str(err):
-            raise
-        return spark.createDataFrame([], STAGING_SCHEMA)
+        if "UNABLE_TO_INFER_SCHEMA" in str(err):
+            return spark.createDataFrame([], STAGING_SCHEMA)
+        raise
+    except Exception:
+        # Folder discovery refuses mixed layouts (files written at different
+        # folder depths).  Read every file instead: the folder columns are
+        # lost, so the month is taken from each file's path and the date and
+        # time of day are rebuilt from the pickup time.
+        df = spark.read.option("mergeSchema", "true").option("recursiveFileLookup", "true").parquet(root)
+        month = F.regexp_extract(F.col("_metadata.file_path"), f"{SOURCE_MONTH}=([^/]+)", 1)
+        df = df.withColumn(SOURCE_MONTH, month)
     df = normalize_staging(df).withColumn(SOURCE_MONTH, F.col(SOURCE_MONTH).cast("string"))
     extras = [c for c in df.columns if c not in RAW_COLUMNS and c not in DERIVED_COLUMNS and c != SOURCE_MONTH]
     return df.select(*RAW_COLUMNS, *DERIVED_COLUMNS, SOURCE_MONTH, *extras)

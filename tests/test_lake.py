@@ -35,6 +35,9 @@ def test_external_tables_union_columns_and_flag_partitions(spark, sf001):
     assert ("raw_trips", "cbd_congestion_fee") in cols
     assert cols[("raw_trips", "passenger_count")]["data_type"] == "double"
     assert cols[("staging_trips", "source_month")]["is_partition"] is True
+    assert cols[("raw_trips", "month")]["data_type"] == "string"
+    months = {r[0] for r in spark.sql("SELECT DISTINCT month FROM " + _raw_table(spark)).collect()}
+    assert months == {"02", "03"}
     assert cols[("daily_summary", "day_type")]["is_partition"] is True
     assert cols[("daily_summary", "total_trips")]["is_partition"] is False
     assert {t for t, _ in cols} == {
@@ -43,6 +46,11 @@ def test_external_tables_union_columns_and_flag_partitions(spark, sf001):
     }
 
 
+def _raw_table(spark):
+    dbs = [d.name for d in spark.catalog.listDatabases() if d.name.startswith("farebox_lake_")]
+    return f"`{dbs[-1]}`.raw_trips"
+
+
 def test_csv_export_keeps_report_order_and_header(spark, sf001, scratch):
     daily = workspace(spark, sf001).marts().daily_summary
     report = reports.daily_volume_bands(daily).drop("metric_category")

@@ -95,3 +95,17 @@ def test_staging_report_figures(spark, scratch):
     report = raw_to_staging(trips_df(spark, [trip(), trip(), trip(passenger_count=0.0)]), f"{scratch}/s", "2024-02")
     assert (report.initial_count, report.final_count, report.removed_count, report.removal_rate) == (3, 2, 1, 33.33)
     assert report.total_trips == 2 and report.avg_fare == 15.0
+
+
+def test_mixed_layout_falls_back_to_a_recursive_read(spark, scratch):
+    root = f"{scratch}/staging"
+    raw_to_staging(trips_df(spark, [trip(), trip(payment_type=2)]), root, "2024-02")
+    # A stray file written straight into the month folder breaks folder discovery.
+    stray = stage_trips(trips_df(spark, [trip(payment_type=3)])).drop(*STAGING_PARTITIONS)
+    stray.write.parquet(f"{month_folder(root, '2024-02')}/loose")
+    staged = read_staging(spark, root)
+    rows = staged.select("source_month", "pickup_date", "time_of_day_category", "payment_method").collect()
+    assert sorted(r["payment_method"] for r in rows) == ["Cash", "Credit Card", "No Charge"]
+    assert {(r["source_month"], r["pickup_date"], r["time_of_day_category"]) for r in rows} == {
+        ("2024-02", dt.date(2024, 2, 5), "Morning")
+    }
