@@ -1,27 +1,27 @@
 """The two batch jobs: raw month -> staging, and staging -> five marts.
 
-Both jobs are single passes.  Raw to staging reads the month once and writes
-it once; its run-log figures (the cleaning audit and the staged summary) are
-collected with ``observe`` while the write runs, so no extra scan is needed.
-Staging to marts runs one column-pruned aggregation per mart.
+Raw to staging reads the month once and writes it once, with the cleaning
+filters pushed into the Parquet scan; its run-log figures (the cleaning audit
+and the staged summary) come from the committed output.  Staging to marts
+runs one column-pruned aggregation per mart.
 """
 
 from __future__ import annotations
 
-import uuid
 from dataclasses import dataclass
 from decimal import ROUND_HALF_UP, Decimal
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.errors import AnalysisException
 
-from farebox.operators.clean import DEFAULT_RULES, CleaningRules, clean_trips, passes_rules
+from farebox.operators.clean import DEFAULT_RULES, CleaningRules, clean_trips
 from farebox.operators.enrich import enrich_trips
 from farebox.operators.marts import MEDIAN_ACCURACY, build_marts
 from farebox.schemas import MARTS
-from farebox.sources.curated import write_curated
+from farebox.sources.curated import read_marts, write_curated
 from farebox.sources.raw import conform_raw
-from farebox.sources.staging import read_staging, write_staging
+from farebox.sources.staging import month_folder, read_staging, write_staging
 
 
 @dataclass(frozen=True)
@@ -39,12 +39,19 @@ class StagingReport:
     total_trips: int
 
 
-def _observed(observation: Observation) -> dict:
-    """Metrics of a finished action; empty when no row reached the observed node."""
+def _staged_figures(spark: SparkSession, folder: str) -> dict:
+    """Mean charge, distance and duration and the row count of one staged month's files."""
     try:
-        return dict(observation.get)
-    except Exception:
-        return {}
+        stored = spark.read.parquet(folder)
+    except AnalysisException:
+        # The month kept no trips, so its folder holds no data files.
+        return {"avg_fare": None, "avg_distance": None, "avg_duration": None, "total_trips": 0}
+    return stored.agg(
+        F.avg("total_amount").alias("avg_fare"),
+        F.avg("trip_distance").alias("avg_distance"),
+        F.avg("trip_duration_minutes").alias("avg_duration"),
+        F.count(F.lit(1)).alias("total_trips"),
+    ).first().asDict()
 
 
 def stage_trips(raw: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
@@ -58,32 +65,24 @@ def raw_to_staging(
     source_month: str,
     rules: CleaningRules = DEFAULT_RULES,
 ) -> StagingReport:
-    """Clean and enrich one month of raw trips and replace its staging folder."""
-    audit = Observation(f"audit_{uuid.uuid4().hex}")
-    staged_stats = Observation(f"staged_{uuid.uuid4().hex}")
-    observed_raw = raw.observe(
-        audit,
-        F.count(F.lit(1)).alias("initial_count"),
-        F.count_if(passes_rules(rules)).alias("final_count"),
-    )
-    staged = stage_trips(observed_raw, rules).observe(
-        staged_stats,
-        F.avg("total_amount").alias("avg_fare"),
-        F.avg("trip_distance").alias("avg_distance"),
-        F.avg("trip_duration_minutes").alias("avg_duration"),
-        F.count(F.lit(1)).alias("total_trips"),
-    )
-    write_staging(staged, staging_root, source_month)
-    a, s = _observed(audit), _observed(staged_stats)
-    initial, final = int(a.get("initial_count") or 0), int(a.get("final_count") or 0)
+    """Clean and enrich one month of raw trips and replace its staging folder.
+
+    The run-log figures are read from what was committed (the raw row count
+    from the Parquet footers, the staged figures from the month's new files),
+    so a stage that Spark re-runs after losing an executor cannot count rows
+    twice.
+    """
+    write_staging(stage_trips(raw, rules), staging_root, source_month)
+    spark = raw.sparkSession
+    s = _staged_figures(spark, month_folder(staging_root, source_month))
+    initial, final = raw.count(), int(s["total_trips"])
     removed = initial - final
     rate = None
     if initial:
         exact = Decimal(100 * removed) / Decimal(initial)
         rate = float(exact.quantize(Decimal("0.01"), rounding=ROUND_HALF_UP))
     return StagingReport(
-        source_month, initial, final, removed, rate,
-        s.get("avg_fare"), s.get("avg_distance"), s.get("avg_duration"), int(s.get("total_trips") or 0),
+        source_month, initial, final, removed, rate, s["avg_fare"], s["avg_distance"], s["avg_duration"], final
     )
 
 
@@ -97,16 +96,16 @@ def staging_to_marts(
 
     Returns (one row per mart: table_name, row_count written; mart schemas).
     The marts cannot be updated in place (their medians do not merge), so each
-    run replaces every mart.
+    run replaces every mart.  Row counts are taken from the stored marts.
     """
     staging = read_staging(spark, staging_root)
-    counts = []
     schemas = {}
     for spec, mart in zip(MARTS, build_marts(staging, accuracy)):
-        written = Observation(f"rows_{spec.name}_{uuid.uuid4().hex}")
-        observed = mart.observe(written, F.count(F.lit(1)).alias("rows"))
-        write_curated(observed, curated_root, spec)
-        counts.append((spec.name, int(_observed(written).get("rows") or 0)))
+        write_curated(mart, curated_root, spec)
         schemas[spec.name] = mart.schema
-    report = spark.createDataFrame(counts, "table_name string, row_count bigint")
+    stored = read_marts(spark, curated_root, schemas)
+    report = None
+    for spec, mart in zip(MARTS, stored):
+        count = mart.agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(spec.name).alias("table_name"), "row_count")
+        report = count if report is None else report.unionByName(count)
     return report, schemas
