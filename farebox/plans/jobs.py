@@ -8,6 +8,7 @@ runs one column-pruned aggregation per mart.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from decimal import ROUND_HALF_UP, Decimal
 
@@ -99,10 +100,12 @@ def staging_to_marts(
     run replaces every mart.  Row counts are taken from the stored marts.
     """
     staging = read_staging(spark, staging_root)
-    schemas = {}
-    for spec, mart in zip(MARTS, build_marts(staging, accuracy)):
-        write_curated(mart, curated_root, spec)
-        schemas[spec.name] = mart.schema
+    marts = list(zip(MARTS, build_marts(staging, accuracy)))
+    # Each mart is its own job whose last stage has only a few groups; running
+    # the five together lets their scans and final stages overlap.
+    with ThreadPoolExecutor(max_workers=len(marts)) as pool:
+        list(pool.map(lambda pair: write_curated(pair[1], curated_root, pair[0]), marts))
+    schemas = {spec.name: mart.schema for spec, mart in marts}
     stored = read_marts(spark, curated_root, schemas)
     report = None
     for spec, mart in zip(MARTS, stored):

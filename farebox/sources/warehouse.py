@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -27,22 +29,27 @@ def load_typed_tables(
     the Parquet min/max statistics skip blocks on key filters; statistics for
     the optimizer are gathered after each load.  Returns mart name -> table.
     """
-    tables = {}
-    rejects = None
-    for spec in MARTS:
+
+    def load(spec) -> tuple[str, str]:
         mart = marts_with_files[spec.name]
-        contract = TYPED_MARTS[spec.name]
         table = f"`{database}`.`{spec.name}`"
         (
-            typed_rows(mart, contract)
+            typed_rows(mart, TYPED_MARTS[spec.name])
             .sortWithinPartitions(*spec.grain)
             .write.mode("overwrite")
             .format("parquet")
             .saveAsTable(table)
         )
         spark.sql(f"ANALYZE TABLE {table} COMPUTE STATISTICS FOR ALL COLUMNS")
-        tables[spec.name] = table
-        part = typed_rejects(mart, contract, spec.name)
+        return spec.name, table
+
+    # The five loads are independent jobs on small inputs; submitting them
+    # together keeps the executors busy instead of idling between jobs.
+    with ThreadPoolExecutor(max_workers=len(MARTS)) as pool:
+        tables = dict(pool.map(load, MARTS))
+    rejects = None
+    for spec in MARTS:
+        part = typed_rejects(marts_with_files[spec.name], TYPED_MARTS[spec.name], spec.name)
         rejects = part if rejects is None else rejects.unionByName(part)
     rejects.write.mode("overwrite").parquet(rejects_path)
     return tables
