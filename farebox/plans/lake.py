@@ -11,7 +11,6 @@ from pyspark.sql import types as T
 
 from farebox.operators import checks, reports
 from farebox.plans.jobs import raw_to_staging as stage_month
-from farebox.plans.jobs import staging_to_marts
 from farebox.plans.trips import DATASET_NAME
 from farebox.plans.workspace import FIRST_MONTH, NEXT_MONTH, table_path, workspace
 from farebox.schemas import MARTS
@@ -43,25 +42,18 @@ def stage_months(spark: SparkSession, data_dir: str, staging_root: str) -> None:
 
 def stage_two_months(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stage two months into one staging area and read them back as one table."""
-    staging_root = f"{new_run_folder(spark, 'two_months')}/staging"
-    stage_months(spark, data_dir, staging_root)
-    return read_staging(spark, staging_root)
+    return read_staging(spark, workspace(spark, data_dir).two_months()["staging"])
 
 
 def register_external_tables(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Land and stage both months, build the marts, and register all seven folders by name."""
-    root = new_run_folder(spark, "external")
-    raw_root, staging_root, curated_root = f"{root}/raw", f"{root}/staging", f"{root}/curated"
-    land(_table(spark, data_dir, "trips_raw"), raw_root, 2024, 2, RAW_DATASET).collect()
-    land(_table(spark, data_dir, "trips_raw_next"), raw_root, 2024, 3, RAW_DATASET).collect()
-    stage_months(spark, data_dir, staging_root)
-    staging_to_marts(spark, staging_root, curated_root)
+    """Register the landed raw months, the two-month staging area and its marts by name."""
+    layers = workspace(spark, data_dir).two_months()
     tables = [
         # Month folders are two-digit text ("02"), as landing reports them.
-        ExternalTable("raw_trips", raw_root, ("dataset", "year", "month"), (("month", T.StringType()),)),
-        ExternalTable("staging_trips", staging_root, ("source_month", "pickup_date", "time_of_day_category")),
-    ] + [ExternalTable(spec.name, f"{curated_root}/{spec.name}", spec.partitions) for spec in MARTS]
-    database = "farebox_lake_" + root.rsplit("/", 1)[-1][:12]
+        ExternalTable("raw_trips", layers["raw"], ("dataset", "year", "month"), (("month", T.StringType()),)),
+        ExternalTable("staging_trips", layers["staging"], ("source_month", "pickup_date", "time_of_day_category")),
+    ] + [ExternalTable(spec.name, f"{layers['curated']}/{spec.name}", spec.partitions) for spec in MARTS]
+    database = "farebox_lake_" + workspace(spark, data_dir).database.rsplit("_", 1)[-1]
     return register(spark, database, tables)
 
 

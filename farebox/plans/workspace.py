@@ -20,7 +20,8 @@ from farebox.plans.jobs import StagingReport, raw_to_staging, staging_to_marts
 from farebox.schemas import MARTS
 from farebox.session import new_run_folder
 from farebox.sources.curated import read_curated, read_marts
-from farebox.sources.raw import read_raw
+from farebox.sources.raw import DEFAULT_DATASET as RAW_DATASET
+from farebox.sources.raw import land_raw_month, read_raw
 from farebox.sources.staging import read_staging
 from farebox.sources.warehouse import create_database, load_typed_tables, read_typed_as_double
 
@@ -34,7 +35,8 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 class TripWorkspace:
-    """Staging, marts and typed tables built from ``trips_raw`` in ``data_dir``."""
+    """Staging, marts and typed tables built from ``trips_raw`` in ``data_dir``,
+    and a two-month lake built from ``trips_raw`` and ``trips_raw_next``."""
 
     def __init__(self, spark: SparkSession, data_dir: str, accuracy: int = MEDIAN_ACCURACY):
         self.spark = spark
@@ -49,6 +51,7 @@ class TripWorkspace:
         self._mart_counts: DataFrame | None = None
         self._mart_schemas: dict | None = None
         self._typed_tables: dict | None = None
+        self._two_months: dict | None = None
 
     def raw(self) -> DataFrame:
         return read_raw(self.spark, table_path(self.data_dir, "trips_raw"))
@@ -103,6 +106,28 @@ class TripWorkspace:
         tables = self.typed_tables()
         return Marts(*(read_typed_as_double(self.spark, tables[spec.name]) for spec in MARTS))
 
+    def two_months(self) -> dict[str, str]:
+        """Both delivered months landed, staged and aggregated: folder by layer.
+
+        February's file and the drifted March file are landed under
+        dataset/year/month folders, staged (each read with its own schema) into
+        one staging area, and the marts rebuilt from both.
+        """
+        with self._lock:
+            if self._two_months is None:
+                root = f"{self.root}/two_months"
+                layers = {"raw": f"{root}/raw", "staging": f"{root}/staging", "curated": f"{root}/curated"}
+                for name, year, month, source_month in (
+                    ("trips_raw", 2024, 2, FIRST_MONTH),
+                    ("trips_raw_next", 2024, 3, NEXT_MONTH),
+                ):
+                    trips = self.spark.read.parquet(table_path(self.data_dir, name))
+                    land_raw_month(trips, layers["raw"], year, month, RAW_DATASET).collect()
+                    raw_to_staging(trips, layers["staging"], source_month)
+                staging_to_marts(self.spark, layers["staging"], layers["curated"], self.accuracy)
+                self._two_months = layers
+            return self._two_months
+
 
 _WORKSPACES: dict[tuple[str, str], TripWorkspace] = {}
 _WORKSPACES_LOCK = threading.Lock()
