@@ -100,3 +100,27 @@ def top_values(df: DataFrame, column: str = "payment_type", n: int = 5) -> DataF
         "value_count",
         r(percent("value_count", all_rows), 1).alias("pct"),
     ).orderBy(F.desc("value_count"), "v")
+
+
+def file_profile(stored: DataFrame, folders: list[str]) -> DataFrame:
+    """Files, bytes and rows per partition folder of a stored table.
+
+    ``stored`` must be a direct read of the table's files.  Rows are first
+    counted per file (combined on each task, so one row per file leaves a
+    task), then the files are summed per folder.
+    """
+    per_file = stored.groupBy(
+        *folders,
+        F.col("_metadata.file_path").alias("file_path"),
+        F.col("_metadata.file_size").alias("file_size"),
+    ).agg(F.count(F.lit(1)).alias("rows"))
+    return (
+        per_file.groupBy(*folders)
+        .agg(
+            F.count(F.lit(1)).alias("files"),
+            F.sum("file_size").alias("bytes"),
+            F.sum("rows").alias("rows"),
+            F.min("file_size").alias("smallest_file_bytes"),
+        )
+        .orderBy(*folders)
+    )

@@ -63,6 +63,18 @@ def staging_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return marts.staging_summary(workspace(spark, data_dir).staging())
 
 
+def staging_file_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Files, bytes and rows per staging folder (source month, date, time of day).
+
+    Many small files slow every later scan; this shows how each staging run
+    laid its month out.
+    """
+    ws = workspace(spark, data_dir)
+    ws.staging_report()
+    stored = spark.read.option("basePath", ws.staging_root).parquet(ws.staging_root)
+    return profile.file_profile(stored, ["source_month", "pickup_date", "time_of_day_category"])
+
+
 def daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return workspace(spark, data_dir).marts().daily_summary
 

@@ -109,3 +109,17 @@ def test_mixed_layout_falls_back_to_a_recursive_read(spark, scratch):
     assert {(r["source_month"], r["pickup_date"], r["time_of_day_category"]) for r in rows} == {
         ("2024-02", dt.date(2024, 2, 5), "Morning")
     }
+
+
+def test_file_profile_counts_every_file_once(spark, sf001):
+    import glob
+
+    from farebox.plans.trips import staging_file_sizes
+    from farebox.plans.workspace import workspace
+
+    profile = staging_file_sizes(spark, sf001).collect()
+    ws = workspace(spark, sf001)
+    on_disk = glob.glob(f"{ws.staging_root}/**/*.parquet", recursive=True)
+    assert sum(r["files"] for r in profile) == len(on_disk)
+    assert sum(r["rows"] for r in profile) == ws.staging().count()
+    assert sum(r["bytes"] for r in profile) == sum(os.path.getsize(p) for p in on_disk)
