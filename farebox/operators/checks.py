@@ -120,11 +120,16 @@ def mart_totals(payment: DataFrame, distance: DataFrame, location: DataFrame) ->
     )
 
 
-def load_summary_text(marts: Marts) -> DataFrame:
+def _total_rows(marts: Marts) -> Column:
     total = None
     for df in marts:
         rows = _rows(df)
         total = rows if total is None else total + rows
+    return total
+
+
+def load_summary_text(marts: Marts) -> DataFrame:
+    total = _total_rows(marts)
     return marts.daily_summary.agg(
         F.min("pickup_date").alias("first"), F.max("pickup_date").alias("last")
     ).select(
@@ -140,6 +145,16 @@ def load_summary_text(marts: Marts) -> DataFrame:
     )
 
 
+def load_check_text(marts: Marts) -> DataFrame:
+    """Short load check: check_type, result = 'Total records loaded: <n>' over the five marts."""
+    total = _total_rows(marts)
+    base = marts.daily_summary.sparkSession.range(1)
+    return base.select(
+        F.lit("Data Quality Check").alias("check_type"),
+        F.concat(F.lit("Total records loaded: "), total.cast("string")).alias("result"),
+    )
+
+
 def data_freshness(daily: DataFrame, as_of, warning_days: int = 3, critical_days: int = 7) -> DataFrame:
     days_old = F.datediff(_as_of_date(as_of), F.col("latest_date"))
     return daily.agg(F.max("pickup_date").alias("latest_date")).select(

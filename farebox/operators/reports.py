@@ -424,19 +424,31 @@ def daily_volatility(daily: DataFrame) -> DataFrame:
 # --------------------------------------------------------------------- digests
 
 
-def recent_days(daily: DataFrame, n: int = 10) -> DataFrame:
+def recent_days(daily: DataFrame, n: int = 10, with_day_type: bool = True) -> DataFrame:
+    """The ``n`` newest days; ``with_day_type=False`` gives the short form without day_type."""
     newest = _top(daily, n, F.desc("pickup_date"), "day_type")
-    return newest.select(
+    cols = [
         "pickup_date",
-        "day_type",
+        *(["day_type"] if with_day_type else []),
         "total_trips",
         r("total_revenue", 2).alias("total_revenue"),
         r("revenue_per_trip", 2).alias("revenue_per_trip"),
         r("credit_card_percentage", 1).alias("credit_card_pct"),
-    ).orderBy(F.desc("pickup_date"), "day_type")
+    ]
+    return newest.select(*cols, F.col("day_type").alias("_day_type")).orderBy(
+        F.desc("pickup_date"), "_day_type"
+    ).drop("_day_type")
 
 
-def busiest_hours(hourly: DataFrame, n: int = 10) -> DataFrame:
+def busiest_hours(hourly: DataFrame, n: int = 10, by_category: bool = True) -> DataFrame:
+    """The ``n`` busiest pickup hours; ``by_category=False`` gives the short form by hour only,
+    without time of day and speed."""
+    if not by_category:
+        by_hour = hourly.groupBy("pickup_hour").agg(
+            _sum_int("trip_count").alias("total_trips"),
+            r(F.avg("avg_fare"), 2).alias("avg_fare"),
+        )
+        return _top(by_hour, n, F.desc("total_trips"), "pickup_hour")
     by_hour = hourly.groupBy("pickup_hour", "time_of_day_category").agg(
         _sum_int("trip_count").alias("total_trips"),
         r(F.avg("avg_fare"), 2).alias("avg_fare"),

@@ -63,3 +63,13 @@ def test_report_order(spark, sf001):
     assert dates == sorted(dates, reverse=True)
     ranks = [r["revenue_rank"] for r in reports.peak_revenue_hours(m.hourly_patterns).collect()]
     assert ranks == sorted(ranks) and len(ranks) == 10
+
+
+def test_short_forms(spark, sf001):
+    m = _marts(spark, sf001)
+    short = reports.recent_days(m.daily_summary, with_day_type=False)
+    assert "day_type" not in short.columns and short.count() == 10
+    hours = reports.busiest_hours(m.hourly_patterns, by_category=False)
+    assert hours.columns == ["pickup_hour", "total_trips", "avg_fare"]
+    total = sum(df.count() for df in m)
+    assert checks.load_check_text(m).first()["result"] == f"Total records loaded: {total}"
