@@ -12,15 +12,21 @@ import duckdb
 
 FLOAT_TOLERANCE = 1e-6
 
+# DuckDB result types and the Spark types that hold the same values.
+SPARK_TYPE = {
+    "BIGINT": "bigint", "INTEGER": "int", "DOUBLE": "double", "VARCHAR": "string",
+    "DATE": "date", "TIMESTAMP": "timestamp_ntz", "BOOLEAN": "boolean",
+}
 
-def duckdb_rows(data_dir: str, sql: str) -> tuple[list[str], list[tuple]]:
+
+def duckdb_rows(data_dir: str, sql: str) -> tuple[list[str], list[tuple], list[str]]:
     con = duckdb.connect()
     for path in glob.glob(os.path.join(data_dir, "*.parquet")):
         name = os.path.basename(path)[: -len(".parquet")]
         con.execute(f"CREATE VIEW \"{name}\" AS SELECT * FROM read_parquet('{path}')")
-    rel = con.execute(sql)
-    cols = [d[0] for d in rel.description]
-    return cols, [tuple(r) for r in rel.fetchall()]
+    rel = con.sql(sql)
+    types = [SPARK_TYPE.get(str(t), "decimal" if str(t).startswith("DECIMAL") else str(t)) for t in rel.types]
+    return rel.columns, [tuple(r) for r in rel.fetchall()], types
 
 
 def _norm(v):
@@ -61,11 +67,14 @@ def compare(spark_df, data_dir: str, sql: str) -> list[str]:
     """Differences between the Spark result and the reference SQL; empty when they agree."""
     s_cols = spark_df.columns
     s_rows = [tuple(r) for r in spark_df.collect()]
-    d_cols, d_rows = duckdb_rows(data_dir, sql)
+    d_cols, d_rows, d_types = duckdb_rows(data_dir, sql)
     problems = []
     if s_cols != d_cols:
         problems.append(f"columns differ: {s_cols} vs {d_cols}")
         return problems
+    s_types = ["decimal" if t.startswith("decimal") else t for _, t in spark_df.dtypes]
+    if s_types != d_types:
+        problems.append(f"types differ: {s_types} vs {d_types}")
     if len(s_rows) != len(d_rows):
         problems.append(f"row counts differ: {len(s_rows)} vs {len(d_rows)}")
         return problems
