@@ -1,16 +1,22 @@
 """The five summary marts and the one-row staging summary.
 
-Each mart is one ``groupBy().agg()`` over staged trips with a handful of
+Each mart is a ``groupBy().agg()`` over staged trips with a handful of
 low-cardinality keys.  Spark aggregates partially on every task before the
 shuffle, so a key that holds a third of all trips costs one small partial row
-per task, not a hot reducer.  Each mart reads only the columns it needs.
+per task, not a hot reducer.
+
+Each mart can be built on its own (one column-pruned scan each), or four of
+them together in one scan with ``GROUPING SETS`` (:func:`shared_pass_groups`);
+the payment mart keeps its own narrow scan because only it needs the
+approximate-median digests.  Both ways use the same measures and finishing
+steps, so they give the same rows.
 """
 
 from __future__ import annotations
 
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from farebox.functions import labels
@@ -33,21 +39,63 @@ def _rows():
     return F.count(F.lit(1))
 
 
-def daily_summary(staging: DataFrame) -> DataFrame:
-    agg = staging.groupBy(*DAILY.grain).agg(
-        _rows().alias("total_trips"),
-        F.sum("total_amount").alias("total_revenue"),
-        F.avg("total_amount").alias("avg_fare"),
-        F.avg("trip_distance").alias("avg_distance"),
-        F.avg("trip_duration_minutes").alias("avg_duration"),
-        F.avg("average_speed_mph").alias("avg_speed"),
-        F.max("total_amount").alias("max_fare"),
-        F.min("total_amount").alias("min_fare"),
-        F.count_if(F.col("payment_method") == "Credit Card").alias("credit_card_trips"),
-        F.count_if(F.col("payment_method") == "Cash").alias("cash_trips"),
-        F.sum("passenger_count").alias("total_passengers"),
-        F.count_if(F.col("data_quality_flag") != "Normal").alias("anomaly_trips"),
-    )
+def _measures() -> dict[str, Column]:
+    """Every trip measure a mart aggregates, by name."""
+    return {
+        "trips": _rows(),
+        "revenue": F.sum("total_amount"),
+        "avg_fare": F.avg("total_amount"),
+        "avg_distance": F.avg("trip_distance"),
+        "avg_duration": F.avg("trip_duration_minutes"),
+        "avg_speed": F.avg("average_speed_mph"),
+        "max_fare": F.max("total_amount"),
+        "min_fare": F.min("total_amount"),
+        "credit_card_trips": F.count_if(F.col("payment_method") == "Credit Card"),
+        "cash_trips": F.count_if(F.col("payment_method") == "Cash"),
+        "total_passengers": F.sum("passenger_count"),
+        "anomaly_trips": F.count_if(F.col("data_quality_flag") != "Normal"),
+        "fare_stddev": F.stddev_samp("total_amount"),
+        "avg_fare_per_mile": F.avg("fare_per_mile"),
+        "avg_tip": F.avg("tip_amount"),
+    }
+
+
+# Mart column <- measure, for each mart aggregated from trips.
+DAILY_MEASURES = (
+    ("total_trips", "trips"), ("total_revenue", "revenue"), ("avg_fare", "avg_fare"),
+    ("avg_distance", "avg_distance"), ("avg_duration", "avg_duration"), ("avg_speed", "avg_speed"),
+    ("max_fare", "max_fare"), ("min_fare", "min_fare"), ("credit_card_trips", "credit_card_trips"),
+    ("cash_trips", "cash_trips"), ("total_passengers", "total_passengers"), ("anomaly_trips", "anomaly_trips"),
+)
+HOURLY_MEASURES = (
+    ("trip_count", "trips"), ("avg_fare", "avg_fare"), ("avg_distance", "avg_distance"),
+    ("avg_duration", "avg_duration"), ("avg_speed", "avg_speed"), ("total_revenue", "revenue"),
+    ("fare_stddev", "fare_stddev"),
+)
+PAYMENT_MEASURES = (
+    ("trip_count", "trips"), ("total_revenue", "revenue"), ("avg_fare", "avg_fare"),
+    ("avg_distance", "avg_distance"), ("avg_tip", "avg_tip"),
+)
+DISTANCE_MEASURES = (
+    ("trip_count", "trips"), ("avg_fare", "avg_fare"), ("avg_duration", "avg_duration"),
+    ("avg_speed", "avg_speed"), ("total_revenue", "revenue"), ("avg_fare_per_mile", "avg_fare_per_mile"),
+)
+LOCATION_MEASURES = (
+    ("trip_count", "trips"), ("avg_fare", "avg_fare"), ("avg_distance", "avg_distance"),
+    ("avg_duration", "avg_duration"), ("total_revenue", "revenue"),
+)
+
+
+def _aggregate(trips: DataFrame, grain: tuple[str, ...], measures) -> DataFrame:
+    all_measures = _measures()
+    return trips.groupBy(*grain).agg(*[all_measures[m].alias(col) for col, m in measures])
+
+
+def _banded(staging: DataFrame) -> DataFrame:
+    return staging.withColumn("distance_category", labels.distance_category("trip_distance"))
+
+
+def _finish_daily(agg: DataFrame) -> DataFrame:
     return agg.withColumns(
         {
             "revenue_per_trip": round_half_away(ratio("total_revenue", "total_trips"), 2),
@@ -58,16 +106,7 @@ def daily_summary(staging: DataFrame) -> DataFrame:
     ).select(*DAILY.columns)
 
 
-def hourly_patterns(staging: DataFrame) -> DataFrame:
-    agg = staging.groupBy(*HOURLY.grain).agg(
-        _rows().alias("trip_count"),
-        F.avg("total_amount").alias("avg_fare"),
-        F.avg("trip_distance").alias("avg_distance"),
-        F.avg("trip_duration_minutes").alias("avg_duration"),
-        F.avg("average_speed_mph").alias("avg_speed"),
-        F.sum("total_amount").alias("total_revenue"),
-        F.stddev_samp("total_amount").alias("fare_stddev"),
-    )
+def _finish_hourly(agg: DataFrame) -> DataFrame:
     return agg.withColumns(
         {
             "revenue_per_hour": round_half_away("total_revenue", 2),
@@ -76,13 +115,29 @@ def hourly_patterns(staging: DataFrame) -> DataFrame:
     ).select(*HOURLY.columns)
 
 
+def _finish_distance(agg: DataFrame) -> DataFrame:
+    return agg.withColumn(
+        "fare_efficiency", round_half_away(ratio("total_revenue", "trip_count"), 2)
+    ).select(*DISTANCE.columns)
+
+
+def _finish_location(agg: DataFrame) -> DataFrame:
+    # The stored "rank" is the trip count itself; reports rank on it later.
+    return agg.withColumn("market_share_rank", F.col("trip_count")).select(*LOCATION.columns)
+
+
+def daily_summary(staging: DataFrame) -> DataFrame:
+    return _finish_daily(_aggregate(staging, DAILY.grain, DAILY_MEASURES))
+
+
+def hourly_patterns(staging: DataFrame) -> DataFrame:
+    return _finish_hourly(_aggregate(staging, HOURLY.grain, HOURLY_MEASURES))
+
+
 def payment_analysis(staging: DataFrame, accuracy: int = MEDIAN_ACCURACY) -> DataFrame:
+    all_measures = _measures()
     agg = staging.groupBy(*PAYMENT.grain).agg(
-        _rows().alias("trip_count"),
-        F.sum("total_amount").alias("total_revenue"),
-        F.avg("total_amount").alias("avg_fare"),
-        F.avg("trip_distance").alias("avg_distance"),
-        F.avg("tip_amount").alias("avg_tip"),
+        *[all_measures[m].alias(col) for col, m in PAYMENT_MEASURES],
         F.percentile_approx("total_amount", 0.5, accuracy).alias("median_fare"),
         F.percentile_approx("tip_amount", 0.5, accuracy).alias("median_tip"),
     )
@@ -91,33 +146,57 @@ def payment_analysis(staging: DataFrame, accuracy: int = MEDIAN_ACCURACY) -> Dat
 
 
 def distance_analysis(staging: DataFrame) -> DataFrame:
-    banded = staging.withColumn("distance_category", labels.distance_category("trip_distance"))
-    agg = banded.groupBy(*DISTANCE.grain).agg(
-        _rows().alias("trip_count"),
-        F.avg("total_amount").alias("avg_fare"),
-        F.avg("trip_duration_minutes").alias("avg_duration"),
-        F.avg("average_speed_mph").alias("avg_speed"),
-        F.sum("total_amount").alias("total_revenue"),
-        F.avg("fare_per_mile").alias("avg_fare_per_mile"),
-    )
-    return agg.withColumn(
-        "fare_efficiency", round_half_away(ratio("total_revenue", "trip_count"), 2)
-    ).select(*DISTANCE.columns)
+    return _finish_distance(_aggregate(_banded(staging), DISTANCE.grain, DISTANCE_MEASURES))
 
 
 def location_analysis(staging: DataFrame) -> DataFrame:
-    agg = staging.groupBy(*LOCATION.grain).agg(
-        _rows().alias("trip_count"),
-        F.avg("total_amount").alias("avg_fare"),
-        F.avg("trip_distance").alias("avg_distance"),
-        F.avg("trip_duration_minutes").alias("avg_duration"),
-        F.sum("total_amount").alias("total_revenue"),
+    return _finish_location(_aggregate(staging, LOCATION.grain, LOCATION_MEASURES))
+
+
+# Marts computed together in one pass over the trips, with their measures.
+SHARED_PASS = (
+    (DAILY, DAILY_MEASURES, _finish_daily),
+    (HOURLY, HOURLY_MEASURES, _finish_hourly),
+    (DISTANCE, DISTANCE_MEASURES, _finish_distance),
+    (LOCATION, LOCATION_MEASURES, _finish_location),
+)
+
+
+def shared_pass_groups(staging: DataFrame) -> DataFrame:
+    """Daily, hourly, distance and rate-code groups in one aggregation.
+
+    ``GROUPING SETS`` reads the trips once and shuffles once; each trip is
+    counted in one group per mart, partial aggregation combines them on every
+    task, and ``set_id`` tells the marts' rows apart.  The result has one row
+    per mart row, so it is small at any input size.
+    """
+    keys = []
+    for spec, _, _ in SHARED_PASS:
+        keys += [k for k in spec.grain if k not in keys]
+    names = sorted({m for _, measures, _ in SHARED_PASS for _, m in measures})
+    all_measures = _measures()
+    return _banded(staging).groupingSets([list(spec.grain) for spec, _, _ in SHARED_PASS], *keys).agg(
+        F.grouping_id().alias("set_id"), *[all_measures[m].alias(m) for m in names]
     )
-    # The stored "rank" is the trip count itself; reports rank on it later.
-    return agg.withColumn("market_share_rank", F.col("trip_count")).select(*LOCATION.columns)
+
+
+def _set_id(keys: list[str], grain: tuple[str, ...]) -> int:
+    # grouping_id() sets bit (n - 1 - i) when the i-th key is not grouped.
+    return sum(1 << (len(keys) - 1 - i) for i, k in enumerate(keys) if k not in grain)
+
+
+def marts_from_groups(groups: DataFrame) -> dict[str, DataFrame]:
+    """Split the shared-pass groups into the four marts they hold."""
+    keys = [c for c in groups.columns if c in {k for spec, _, _ in SHARED_PASS for k in spec.grain}]
+    out = {}
+    for spec, measures, finish in SHARED_PASS:
+        rows = groups.where(F.col("set_id") == _set_id(keys, spec.grain))
+        out[spec.name] = finish(rows.select(*spec.grain, *[F.col(m).alias(col) for col, m in measures]))
+    return out
 
 
 def build_marts(staging: DataFrame, accuracy: int = MEDIAN_ACCURACY) -> Marts:
+    """The five marts, each as its own aggregation over the trips."""
     return Marts(
         daily_summary(staging),
         hourly_patterns(staging),

@@ -18,8 +18,9 @@ from pyspark.errors import AnalysisException
 
 from farebox.operators.clean import DEFAULT_RULES, CleaningRules, clean_trips
 from farebox.operators.enrich import enrich_trips
-from farebox.operators.marts import MEDIAN_ACCURACY, build_marts
+from farebox.operators.marts import MEDIAN_ACCURACY, marts_from_groups, payment_analysis, shared_pass_groups
 from farebox.schemas import MARTS
+from farebox.session import scratch_root
 from farebox.sources.curated import read_marts, write_curated
 from farebox.sources.raw import conform_raw
 from farebox.sources.staging import month_folder, read_staging, write_staging
@@ -97,12 +98,18 @@ def staging_to_marts(
 
     Returns (one row per mart: table_name, row_count written; mart schemas).
     The marts cannot be updated in place (their medians do not merge), so each
-    run replaces every mart.  Row counts are taken from the stored marts.
+    run replaces every mart.  Staging is read twice: once for the daily,
+    hourly, distance and rate-code marts together (their groups are
+    checkpointed to the shared folder, a few hundred rows), and once, with
+    five columns, for the payment mart.  Row counts come from the stored marts.
     """
+    scratch_root(spark)
     staging = read_staging(spark, staging_root)
-    marts = list(zip(MARTS, build_marts(staging, accuracy)))
-    # Each mart is its own job whose last stage has only a few groups; running
-    # the five together lets their scans and final stages overlap.
+    groups = shared_pass_groups(staging).checkpoint(eager=True)
+    shared = marts_from_groups(groups)
+    marts = [(spec, shared.get(spec.name)) for spec in MARTS]
+    marts = [(spec, df if df is not None else payment_analysis(staging, accuracy)) for spec, df in marts]
+    # Each mart is its own small write; running them together overlaps them.
     with ThreadPoolExecutor(max_workers=len(marts)) as pool:
         list(pool.map(lambda pair: write_curated(pair[1], curated_root, pair[0]), marts))
     schemas = {spec.name: mart.schema for spec, mart in marts}
