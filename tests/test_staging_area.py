@@ -123,3 +123,15 @@ def test_file_profile_counts_every_file_once(spark, sf001):
     assert sum(r["files"] for r in profile) == len(on_disk)
     assert sum(r["rows"] for r in profile) == ws.staging().count()
     assert sum(r["bytes"] for r in profile) == sum(os.path.getsize(p) for p in on_disk)
+
+
+def test_two_months_read_back_equals_staging_each_file(spark, sf001):
+    from farebox.plans.lake import stage_two_months
+
+    stored = stage_two_months(spark, sf001)
+    feb = stage_trips(spark.read.parquet(f"{sf001}/trips_raw.parquet")).withColumns(
+        {"source_month": F.lit("2024-02"), "cbd_congestion_fee": F.lit(None).cast("double")}
+    )
+    mar = stage_trips(spark.read.parquet(f"{sf001}/trips_raw_next.parquet")).withColumn("source_month", F.lit("2024-03"))
+    expected = feb.unionByName(mar).select(*stored.columns)
+    assert _multiset(stored) == _multiset(expected)
