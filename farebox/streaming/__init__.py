@@ -1,0 +1 @@
+"""Structured Streaming jobs for the daily mart and metric periods."""
