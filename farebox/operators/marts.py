@@ -25,6 +25,11 @@ from farebox.schemas import DAILY, DISTANCE, HOURLY, LOCATION, PAYMENT
 
 # Relative rank error of the approximate medians: 1 / MEDIAN_ACCURACY.
 MEDIAN_ACCURACY = 10000
+# Most partial median digests one payment group's final merge receives.
+# Every scan task sends one digest per group, and a digest at this accuracy
+# holds thousands of samples, so the task count is capped before the partial
+# aggregation (``coalesce`` merges splits without a shuffle).
+MAX_DIGEST_TASKS = 8192
 
 
 class Marts(NamedTuple):
@@ -134,9 +139,13 @@ def hourly_patterns(staging: DataFrame) -> DataFrame:
     return _finish_hourly(_aggregate(staging, HOURLY.grain, HOURLY_MEASURES))
 
 
-def payment_analysis(staging: DataFrame, accuracy: int = MEDIAN_ACCURACY) -> DataFrame:
+def payment_analysis(
+    staging: DataFrame, accuracy: int = MEDIAN_ACCURACY, max_digest_tasks: int = MAX_DIGEST_TASKS
+) -> DataFrame:
     all_measures = _measures()
-    agg = staging.groupBy(*PAYMENT.grain).agg(
+    needed = ["payment_method", "day_type", "total_amount", "trip_distance", "tip_amount"]
+    trips = staging.select(*needed).coalesce(max_digest_tasks)
+    agg = trips.groupBy(*PAYMENT.grain).agg(
         *[all_measures[m].alias(col) for col, m in PAYMENT_MEASURES],
         F.percentile_approx("total_amount", 0.5, accuracy).alias("median_fare"),
         F.percentile_approx("tip_amount", 0.5, accuracy).alias("median_tip"),
