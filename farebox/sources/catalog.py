@@ -87,12 +87,10 @@ def register_external_tables(spark: SparkSession, database: str, tables: Sequenc
         schema = folder_schema(spark, table.path)
         data = T.StructType([f for f in schema.fields if f.name not in table.partitions])
         declared = dict(table.partition_types)
+        found = {f.name: f.dataType for f in schema.fields}
+        # Partition columns follow the folder order, as PARTITIONED BY lists them.
         parts = T.StructType(
-            [
-                T.StructField(f.name, declared.get(f.name, f.dataType))
-                for f in schema.fields
-                if f.name in table.partitions
-            ]
+            [T.StructField(p, declared.get(p, found[p])) for p in table.partitions if p in found]
         )
         full = T.StructType(data.fields + parts.fields)
         qualified = f"`{database}`.`{table.name}`"
