@@ -29,6 +29,8 @@ def test_landing_month_defaults_from_as_of(spark, sf001, scratch):
 
 def test_external_tables_union_columns_and_flag_partitions(spark, sf001):
     listing = lake.register_external_tables(spark, sf001).collect()
+    again = lake.register_external_tables(spark, sf001).collect()
+    assert sorted(map(tuple, again)) == sorted(map(tuple, listing))
     cols = {(r["table_name"], r["column_name"]): r for r in listing}
     raw_cols = [c for t, c in cols if t == "raw_trips"]
     assert [c.lower() for c in raw_cols].count("airport_fee") == 1
