@@ -48,7 +48,7 @@ def trip_duration_minutes() -> Column:
     return (epoch_seconds(DROPOFF) - epoch_seconds(PICKUP)) / F.lit(60.0)
 
 
-def _checks(rules: CleaningRules) -> list[tuple[str, Column]]:
+def _rule_tests(rules: CleaningRules) -> list[tuple[str, Column]]:
     """(reason, passes) pairs; each test is true when the row passes it.
 
     A test is only evaluated on rows that passed the earlier ones, so nulls
@@ -79,7 +79,7 @@ def _all_not_null(cols: tuple[str, ...]) -> Column:
 def passes_rules(rules: CleaningRules = DEFAULT_RULES) -> Column:
     """True for a trip that meets every rule, false otherwise (never null)."""
     cond = F.lit(True)
-    for _, ok in _checks(rules):
+    for _, ok in _rule_tests(rules):
         cond = cond & F.coalesce(ok, F.lit(False))
     return cond
 
@@ -87,7 +87,7 @@ def passes_rules(rules: CleaningRules = DEFAULT_RULES) -> Column:
 def reject_reason(rules: CleaningRules = DEFAULT_RULES) -> Column:
     """The first rule a trip breaks, or null for a kept trip."""
     expr = None
-    for reason, ok in _checks(rules):
+    for reason, ok in _rule_tests(rules):
         broken = ~F.coalesce(ok, F.lit(False))
         expr = F.when(broken, reason) if expr is None else expr.when(broken, reason)
     return expr
