@@ -51,8 +51,7 @@ def trip_duration_minutes() -> Column:
 def _rule_tests(rules: CleaningRules) -> list[tuple[str, Column]]:
     """(reason, passes) pairs; each test is true when the row passes it.
 
-    A test is only evaluated on rows that passed the earlier ones, so nulls
-    never reach the range tests.
+    A null in a tested column makes the test null, which counts as failing.
     """
     lo_p, hi_p = rules.passengers
     lo_d, hi_d = rules.distance_miles
@@ -122,7 +121,8 @@ def filter_duration(df: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> Data
 
 def clean_trips(raw: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
     """Kept trips with ``trip_duration_minutes`` added; repeated trips stay."""
-    return filter_duration(with_trip_duration(filter_valid_ranges(drop_null_critical(raw, rules.required), rules)), rules)
+    in_range = filter_valid_ranges(drop_null_critical(raw, rules.required), rules)
+    return filter_duration(with_trip_duration(in_range), rules)
 
 
 def cleaning_audit(raw: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
