@@ -129,13 +129,33 @@ class TripWorkspace:
             return self._two_months
 
 
-_WORKSPACES: dict[tuple[str, str], TripWorkspace] = {}
+_WORKSPACES: dict[tuple, TripWorkspace] = {}
 _WORKSPACES_LOCK = threading.Lock()
 
 
+def _fingerprint(spark: SparkSession, data_dir: str) -> tuple:
+    """Size and modification time of the trip files, so replaced files get a new workspace."""
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    marks = []
+    for name in ("trips_raw", "trips_raw_next"):
+        path = jvm.org.apache.hadoop.fs.Path(table_path(data_dir, name))
+        fs = path.getFileSystem(conf)
+        if fs.exists(path):
+            summary = fs.getContentSummary(path)
+            changed = fs.getFileStatus(path).getModificationTime()
+            marks.append((name, summary.getLength(), summary.getFileCount(), changed))
+    return tuple(marks)
+
+
 def workspace(spark: SparkSession, data_dir: str) -> TripWorkspace:
-    """The workspace of this Spark application for ``data_dir``, created on first use."""
-    key = (spark.sparkContext.applicationId, os.path.abspath(data_dir) if "://" not in data_dir else data_dir)
+    """The workspace of this Spark application for ``data_dir``, created on first use.
+
+    A new workspace is built when the trip files change (size, file count or
+    modification time), so replaced source files are never served stale.
+    """
+    folder = os.path.abspath(data_dir) if "://" not in data_dir else data_dir
+    key = (spark.sparkContext.applicationId, folder, _fingerprint(spark, data_dir))
     with _WORKSPACES_LOCK:
         ws = _WORKSPACES.get(key)
         if ws is None:
