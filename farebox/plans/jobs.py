@@ -14,7 +14,7 @@ from decimal import ROUND_HALF_UP, Decimal
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.errors import AnalysisException
+from pyspark.sql.types import StructType
 
 from farebox.operators.clean import DEFAULT_RULES, CleaningRules, clean_trips
 from farebox.operators.enrich import enrich_trips
@@ -41,13 +41,13 @@ class StagingReport:
     total_trips: int
 
 
-def _staged_figures(spark: SparkSession, folder: str) -> dict:
-    """Mean charge, distance and duration and the row count of one staged month's files."""
-    try:
-        stored = spark.read.parquet(folder)
-    except AnalysisException:
-        # The month kept no trips, so its folder holds no data files.
-        return {"avg_fare": None, "avg_distance": None, "avg_duration": None, "total_trips": 0}
+def _staged_figures(spark: SparkSession, folder: str, schema: StructType) -> dict:
+    """Mean charge, distance and duration and the row count of one staged month's files.
+
+    The month is read with the schema it was written with, so no footer needs
+    to be read to plan the scan.
+    """
+    stored = spark.read.schema(schema).parquet(folder)
     return stored.agg(
         F.avg("total_amount").alias("avg_fare"),
         F.avg("trip_distance").alias("avg_distance"),
@@ -74,9 +74,10 @@ def raw_to_staging(
     so a stage that Spark re-runs after losing an executor cannot count rows
     twice.
     """
-    write_staging(stage_trips(raw, rules), staging_root, source_month)
+    staged = stage_trips(raw, rules)
+    write_staging(staged, staging_root, source_month)
     spark = raw.sparkSession
-    s = _staged_figures(spark, month_folder(staging_root, source_month))
+    s = _staged_figures(spark, month_folder(staging_root, source_month), staged.schema)
     initial, final = raw.count(), int(s["total_trips"])
     removed = initial - final
     rate = None
