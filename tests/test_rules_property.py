@@ -12,6 +12,7 @@ from tests.trips_fixtures import trip, trips_df
 
 BASE = dt.datetime(2024, 2, 10)
 
+
 def maybe(strategy):
     """A value from ``strategy`` or null."""
     return st.one_of(st.none(), strategy)
