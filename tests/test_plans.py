@@ -42,3 +42,12 @@ def test_report_joins_broadcast_nothing_big(spark, sf01):
 
     plan = _plan(reports.fare_gap_matrix(marts.payment_analysis, marts.distance_analysis))
     assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
+
+
+def test_shared_mart_pass_reads_staging_once_and_shuffles_once(spark, sf01):
+    from farebox.operators.marts import shared_pass_groups
+
+    plan = _plan(shared_pass_groups(workspace(spark, sf01).staging()))
+    assert plan.count("FileScan parquet") == 1
+    assert plan.count("Exchange") == 1
+    assert "Expand" in plan and "SortAggregate" not in plan
