@@ -6,7 +6,8 @@ so a rerun (after a crash or a completed run) leaves the month exactly as one
 clean run would, and trips whose pickup falls in another month never touch
 that month's folder.  Files are committed by Spark's output committer, so the
 part files of a stopped run stay in hidden ``_temporary`` folders that readers
-skip.
+skip: after a stop the month reads as empty, never partial or doubled, until
+the rerun commits it again.
 """
 
 from __future__ import annotations
