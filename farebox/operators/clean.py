@@ -155,3 +155,15 @@ def rejects_by_rule(rejected: DataFrame, all_rows: DataFrame) -> DataFrame:
         "rejected_rows",
         round_half_away(percent("rejected_rows", total), 2).alias("share_pct"),
     )
+
+
+def rejects_by_day(raw: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
+    """Rejected trips per pickup date and first broken rule (null date for a missing pickup).
+
+    Shows whether a feed degrades on particular days; one grouped count with
+    partial aggregation, so a bad day with many rejects is no hot spot.
+    """
+    ruled = with_reject_reason(raw, rules).where(F.col("rule").isNotNull())
+    return ruled.groupBy(F.to_date(PICKUP).alias("pickup_date"), "rule").agg(
+        F.count(F.lit(1)).alias("rejected_rows")
+    )

@@ -202,6 +202,19 @@ def cost_rollup(costs: DataFrame, as_of, days_back: int = 7) -> DataFrame:
     return details.unionByName(total)
 
 
+def cost_by_usage_type(costs: DataFrame, as_of, days_back: int = 7) -> DataFrame:
+    """Cost per service and usage type over the ``days_back`` days before ``as_of``.
+
+    amount is the exact sum; line_items counts the cost rows (restatements and
+    repeats included); a missing usage type is its own group.
+    """
+    week = _window(costs, as_of, days_back)
+    return week.groupBy("service", "usage_type").agg(
+        F.sum("amount").alias("amount"),
+        F.count(F.lit(1)).alias("line_items"),
+    )
+
+
 def weekly_cost(costs: DataFrame, as_of, days_back: int = 7) -> Column:
     """The rounded cost total of the week before ``as_of``, as a scalar subquery."""
     week = _window(costs, as_of, days_back)

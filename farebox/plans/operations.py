@@ -52,6 +52,10 @@ def cost_rollup(spark: SparkSession, data_dir: str, as_of: dt.datetime = DEFAULT
     return monitor.cost_rollup(_table(spark, data_dir, "service_costs"), as_of)
 
 
+def cost_by_usage_type(spark: SparkSession, data_dir: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+    return monitor.cost_by_usage_type(_table(spark, data_dir, "service_costs"), as_of)
+
+
 def budget_breaches(spark: SparkSession, data_dir: str) -> DataFrame:
     return monitor.budget_breaches(
         _table(spark, data_dir, "service_costs"), _table(spark, data_dir, "budget_notifications")

@@ -212,6 +212,23 @@ SELECT rule, count(*) AS rejected_rows,
     {_r(_pct("count(*)", "(SELECT count(*) FROM trips_raw)"), 2)} AS share_pct
 FROM ruled WHERE rule IS NOT NULL GROUP BY rule
 """
+REJECTS_BY_DAY_SQL = """
+WITH ruled AS (
+    SELECT CAST(tpep_pickup_datetime AS DATE) AS pickup_date, CASE
+        WHEN tpep_pickup_datetime IS NULL OR tpep_dropoff_datetime IS NULL OR passenger_count IS NULL
+             OR trip_distance IS NULL OR total_amount IS NULL THEN 'null_required'
+        WHEN NOT passenger_count BETWEEN 1 AND 8 THEN 'passengers_out_of_range'
+        WHEN isnan(trip_distance) OR NOT trip_distance BETWEEN 0.1 AND 100 THEN 'distance_out_of_range'
+        WHEN NOT total_amount BETWEEN 0 AND 1000 THEN 'total_out_of_range'
+        WHEN NOT tpep_pickup_datetime < tpep_dropoff_datetime THEN 'dropoff_not_after_pickup'
+        WHEN NOT (epoch(date_trunc('second', tpep_dropoff_datetime))
+                  - epoch(date_trunc('second', tpep_pickup_datetime))) / 60.0 BETWEEN 1 AND 480
+             THEN 'duration_out_of_range'
+        END AS rule
+    FROM trips_raw
+)
+SELECT pickup_date, rule, count(*) AS rejected_rows FROM ruled WHERE rule IS NOT NULL GROUP BY pickup_date, rule
+"""
 STAGING_SUMMARY_SQL = _q(
     """SELECT avg(total_amount) AS avg_fare, avg(trip_distance) AS avg_distance,
         avg(trip_duration_minutes) AS avg_duration, count(*) AS total_trips FROM staging""",
@@ -711,6 +728,12 @@ SELECT usage_date, service, sum(amount) AS amount, false AS is_total FROM week G
 UNION ALL
 SELECT NULL, NULL, {_r("coalesce(sum(amount), 0)", 2)}, true FROM week
 """
+COST_BY_USAGE_TYPE_SQL = """
+SELECT service, usage_type, sum(amount) AS amount, count(*) AS line_items
+FROM service_costs
+WHERE usage_date >= DATE '2024-03-01' - INTERVAL 7 DAY AND usage_date < DATE '2024-03-01'
+GROUP BY service, usage_type
+"""
 BUDGET_BREACHES_SQL = """
 WITH daily AS (SELECT usage_date, sum(amount) AS spend FROM service_costs GROUP BY usage_date),
 days AS (
@@ -769,6 +792,7 @@ def reference_sql() -> dict[str, str]:
         "staging_to_marts": STAGING_TO_MARTS_SQL,
         "cleaning_audit": CLEANING_AUDIT_SQL,
         "rejected_trips_by_rule": REJECTED_TRIPS_BY_RULE_SQL,
+        "rejects_by_day": REJECTS_BY_DAY_SQL,
         "staging_summary": STAGING_SUMMARY_SQL,
         "daily_summary": DAILY_SUMMARY_SQL,
         "hourly_patterns": HOURLY_PATTERNS_SQL,
@@ -832,6 +856,7 @@ def reference_sql() -> dict[str, str]:
         "metric_windows": METRIC_WINDOWS_SQL,
         "threshold_alarms": THRESHOLD_ALARMS_SQL,
         "cost_rollup": COST_ROLLUP_SQL,
+        "cost_by_usage_type": COST_BY_USAGE_TYPE_SQL,
         "budget_breaches": BUDGET_BREACHES_SQL,
         "overall_health_status": OVERALL_HEALTH_STATUS_SQL,
     }

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from farebox.operators import checks, dashboard, marts, profile, reports
 from farebox.operators.clean import cleaning_audit as audit_raw
+from farebox.operators.clean import rejects_by_day as clean_rejects_by_day
 from farebox.operators.clean import rejects_by_rule, with_reject_reason
 from farebox.plans.workspace import table_path, workspace
 from farebox.session import new_run_folder
@@ -59,6 +60,11 @@ def rejected_trips_by_rule(spark: SparkSession, data_dir: str) -> DataFrame:
     return rejects_by_rule(stored, raw)
 
 
+def rejects_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rejected raw trips per pickup date and first broken rule."""
+    return clean_rejects_by_day(_raw(spark, data_dir))
+
+
 def staging_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return marts.staging_summary(workspace(spark, data_dir).staging())
 
