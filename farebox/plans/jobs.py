@@ -3,7 +3,8 @@
 Raw to staging reads the month once and writes it once, with the cleaning
 filters pushed into the Parquet scan; its run-log figures (the cleaning audit
 and the staged summary) come from the committed output.  Staging to marts
-runs one column-pruned aggregation per mart.
+reads staging twice: one GROUPING SETS pass for four marts and one narrow
+pass for the payment mart's medians.
 """
 
 from __future__ import annotations
