@@ -30,6 +30,7 @@ def _as_of_date(as_of: dt.datetime | dt.date | str) -> Column:
 
 
 def mart_row_counts(marts: Marts) -> DataFrame:
+    """Rows in each of the five marts."""
     counts = [
         df.agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(name).alias("table_name"), "row_count")
         for name, df in zip(Marts._fields, marts)
@@ -41,6 +42,7 @@ def mart_row_counts(marts: Marts) -> DataFrame:
 
 
 def mart_overview(marts: Marts) -> DataFrame:
+    """One row: rows of each mart, plus trips and revenue according to the daily mart."""
     return marts.daily_summary.agg(
         F.count(F.lit(1)).alias("daily_records"),
         F.sum("total_trips").cast("bigint").alias("total_trips_processed"),
@@ -58,6 +60,7 @@ def mart_overview(marts: Marts) -> DataFrame:
 
 
 def trip_reconciliation(marts: Marts) -> DataFrame:
+    """One row with each mart's trip total; all five should be equal."""
     return marts.daily_summary.agg(F.sum("total_trips").cast("bigint").alias("daily_summary_trips")).select(
         F.lit("Data Consistency Check").alias("validation_type"),
         "daily_summary_trips",
@@ -79,6 +82,7 @@ def trips_disagree(reconciliation: DataFrame) -> Column:
 
 
 def date_coverage(daily: DataFrame) -> DataFrame:
+    """Dates covered by the daily mart, with the trips and revenue processed."""
     return daily.agg(
         F.count_distinct("pickup_date").alias("unique_dates"),
         F.min("pickup_date").alias("earliest_date"),
@@ -106,6 +110,7 @@ def revenue_reconciliation(daily: DataFrame, payment: DataFrame, tolerance: floa
 
 
 def mart_totals(payment: DataFrame, distance: DataFrame, location: DataFrame) -> DataFrame:
+    """Rows and trips of the payment, distance and rate-code marts, and payment revenue."""
     def totals(name: str, df: DataFrame, revenue: bool) -> DataFrame:
         return df.agg(
             F.count(F.lit(1)).alias("total_records"),
@@ -129,6 +134,7 @@ def _total_rows(marts: Marts) -> Column:
 
 
 def load_summary_text(marts: Marts) -> DataFrame:
+    """One-line text summary: tables, records loaded and the data period."""
     total = _total_rows(marts)
     return marts.daily_summary.agg(
         F.min("pickup_date").alias("first"), F.max("pickup_date").alias("last")
@@ -156,6 +162,7 @@ def load_check_text(marts: Marts) -> DataFrame:
 
 
 def data_freshness(daily: DataFrame, as_of, warning_days: int = 3, critical_days: int = 7) -> DataFrame:
+    """Days from the newest trip date to ``as_of``, with a severity level."""
     days_old = F.datediff(_as_of_date(as_of), F.col("latest_date"))
     return daily.agg(F.max("pickup_date").alias("latest_date")).select(
         "latest_date",

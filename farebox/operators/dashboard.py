@@ -20,6 +20,7 @@ def _weighted_mean(value: str, weight: str = "trip_count"):
 
 
 def kpi_summary(daily: DataFrame) -> DataFrame:
+    """Headline figures in one row: trips, revenue, mean charge, days covered and date range."""
     has_rows = F.count(F.lit(1)) > 0
     return daily.agg(
         F.coalesce(F.sum("total_trips"), F.lit(0)).cast("bigint").alias("total_trips"),
@@ -32,6 +33,7 @@ def kpi_summary(daily: DataFrame) -> DataFrame:
 
 
 def daily_trends(daily: DataFrame) -> DataFrame:
+    """Daily series of trips, revenue, mean charge and distance, oldest first."""
     return daily.select(
         F.col("pickup_date").alias("trip_date"),
         "day_type",
@@ -43,6 +45,7 @@ def daily_trends(daily: DataFrame) -> DataFrame:
 
 
 def hourly_trends(hourly: DataFrame) -> DataFrame:
+    """Trips, mean charge and mean distance per hour of day."""
     return (
         hourly.groupBy(F.col("pickup_hour").alias("hour_of_day"), "time_of_day_category")
         .agg(
@@ -55,6 +58,7 @@ def hourly_trends(hourly: DataFrame) -> DataFrame:
 
 
 def payment_mix(payment: DataFrame) -> DataFrame:
+    """Per payment method: trips, revenue, trip-weighted mean charge, tip share, market share."""
     all_trips = payment.agg(F.sum("trip_count").cast("double")).scalar()
     mix = payment.groupBy("payment_method").agg(
         F.sum("trip_count").cast("bigint").alias("total_trips"),
@@ -74,6 +78,7 @@ def payment_mix(payment: DataFrame) -> DataFrame:
 
 
 def top_rate_codes(location: DataFrame, n: int = 10) -> DataFrame:
+    """The ``n`` rate codes with most trips, with revenue and trip-weighted means."""
     all_trips = location.agg(F.sum("trip_count").cast("double")).scalar()
     codes = location.groupBy("rate_code_desc").agg(
         F.sum("trip_count").cast("bigint").alias("total_trips"),
@@ -87,6 +92,7 @@ def top_rate_codes(location: DataFrame, n: int = 10) -> DataFrame:
 
 
 def distance_profile(staging: DataFrame) -> DataFrame:
+    """Trips, charge, distance and fare per mile in the dashboard's own distance bands."""
     band = labels.upper_bound_label("trip_distance", labels.PROFILE_DISTANCE_BANDS, labels.PROFILE_DISTANCE_OTHER)
     order = [label for _, label in labels.PROFILE_DISTANCE_BANDS] + [labels.PROFILE_DISTANCE_OTHER]
     return (

@@ -101,6 +101,7 @@ def metric_windows(
 
 
 def window_summary(points: DataFrame, period_seconds: int = DEFAULT_PERIOD_SECONDS) -> DataFrame:
+    """Count, sum, mean and max of value per metric, dimension and period of ``ts``."""
     return (
         points.groupBy("metric", "dimension", period_start("ts", period_seconds).alias("period_start"))
         .agg(

@@ -57,6 +57,7 @@ def null_profile(df: DataFrame) -> DataFrame:
 def time_range_profile(
     df: DataFrame, pickup: str = "tpep_pickup_datetime", dropoff: str = "tpep_dropoff_datetime"
 ) -> DataFrame:
+    """Earliest and latest pickup and dropoff times."""
     return df.agg(
         F.min(pickup).alias("earliest_pickup"),
         F.max(pickup).alias("latest_pickup"),
@@ -71,6 +72,7 @@ def _mean(name: str) -> Column:
 
 
 def mean_profile(df: DataFrame) -> DataFrame:
+    """Means of distance, fare, total charge and passengers, skipping null and NaN."""
     return df.agg(
         r(_mean("trip_distance"), 2).alias("avg_trip_distance"),
         r(_mean("fare_amount"), 2).alias("avg_fare_amount"),
@@ -80,6 +82,7 @@ def mean_profile(df: DataFrame) -> DataFrame:
 
 
 def distinct_profile(df: DataFrame, pickup: str = "PULocationID", dropoff: str = "DOLocationID") -> DataFrame:
+    """Exact numbers of distinct pickup and dropoff zones."""
     return df.agg(
         F.count_distinct(pickup).alias("unique_pickup_locations"),
         F.count_distinct(dropoff).alias("unique_dropoff_locations"),

@@ -37,6 +37,7 @@ def _top(df: DataFrame, n: int, *order: Column) -> DataFrame:
 
 
 def daily_overview(daily: DataFrame) -> DataFrame:
+    """Each day's trips, revenue, fare and quality shares, newest date first."""
     return daily.select(
         "pickup_date", "day_type", "total_trips", "total_revenue", "revenue_per_trip",
         "avg_fare", "avg_distance", "credit_card_percentage", "anomaly_percentage",
@@ -44,6 +45,7 @@ def daily_overview(daily: DataFrame) -> DataFrame:
 
 
 def day_type_revenue(daily: DataFrame) -> DataFrame:
+    """Weekdays against weekends: days covered, mean daily trips and revenue, best and worst day."""
     return (
         daily.groupBy("day_type")
         .agg(
@@ -59,6 +61,7 @@ def day_type_revenue(daily: DataFrame) -> DataFrame:
 
 
 def hourly_demand(hourly: DataFrame) -> DataFrame:
+    """Trips, mean charge, revenue and speed per pickup hour, across day types, in hour order."""
     return (
         hourly.groupBy("pickup_hour", "time_of_day_category")
         .agg(
@@ -72,6 +75,7 @@ def hourly_demand(hourly: DataFrame) -> DataFrame:
 
 
 def peak_revenue_hours(hourly: DataFrame, n: int = 10) -> DataFrame:
+    """Pickup hours ranked by revenue (ties share a rank); the ``n`` highest."""
     by_hour = hourly.groupBy("pickup_hour", "time_of_day_category").agg(
         F.sum("total_revenue").alias("hourly_revenue")
     )
@@ -83,6 +87,7 @@ def peak_revenue_hours(hourly: DataFrame, n: int = 10) -> DataFrame:
 
 
 def speed_by_time_of_day(hourly: DataFrame) -> DataFrame:
+    """Mean, lowest, highest and spread of speeds per time of day, fastest first."""
     return (
         hourly.groupBy("time_of_day_category")
         .agg(
@@ -97,6 +102,7 @@ def speed_by_time_of_day(hourly: DataFrame) -> DataFrame:
 
 
 def payment_share(payment: DataFrame) -> DataFrame:
+    """Trips, revenue, means and share of all trips per payment method, most trips first."""
     all_trips = _total(payment, "trip_count")
     return (
         payment.groupBy("payment_method")
@@ -113,6 +119,7 @@ def payment_share(payment: DataFrame) -> DataFrame:
 
 
 def payment_by_day_type(payment: DataFrame) -> DataFrame:
+    """Trips, tip share and mean charge per payment method and day type."""
     return (
         payment.groupBy("payment_method", "day_type")
         .agg(
@@ -125,6 +132,7 @@ def payment_by_day_type(payment: DataFrame) -> DataFrame:
 
 
 def distance_share(distance: DataFrame) -> DataFrame:
+    """Trips, means, fare efficiency and share of all trips per distance band."""
     all_trips = _total(distance, "trip_count")
     return (
         distance.groupBy("distance_category")
@@ -141,6 +149,7 @@ def distance_share(distance: DataFrame) -> DataFrame:
 
 
 def distance_by_time_of_day(distance: DataFrame) -> DataFrame:
+    """Distance bands seen, mean speed, fare efficiency and revenue per time of day."""
     return (
         distance.groupBy("time_of_day_category")
         .agg(
@@ -154,6 +163,7 @@ def distance_by_time_of_day(distance: DataFrame) -> DataFrame:
 
 
 def rate_code_performance(location: DataFrame) -> DataFrame:
+    """Trips, means and revenue per rate code, most used first."""
     return (
         location.groupBy("rate_code_desc")
         .agg(
@@ -169,6 +179,7 @@ def rate_code_performance(location: DataFrame) -> DataFrame:
 
 
 def rate_code_popularity(location: DataFrame) -> DataFrame:
+    """Each rate code's trips ranked within its day type."""
     by_day_type = Window.partitionBy("day_type").orderBy(F.desc("trip_count"))
     return location.select(
         "rate_code_desc",
@@ -211,6 +222,7 @@ def fare_gap_matrix(payment: DataFrame, distance: DataFrame) -> DataFrame:
 
 
 def hour_vs_day_demand(hourly: DataFrame, daily: DataFrame, n: int = 15) -> DataFrame:
+    """The ``n`` busiest hours' trips against mean daily trips, as a percentage."""
     daily_trips = daily.agg(F.avg("total_trips")).scalar()
     by_hour = hourly.groupBy("time_of_day_category", "pickup_hour").agg(
         _sum_int("trip_count").alias("hourly_trips")
@@ -225,6 +237,7 @@ def hour_vs_day_demand(hourly: DataFrame, daily: DataFrame, n: int = 15) -> Data
 
 
 def peak_demand_hours(hourly: DataFrame, factor: float = 1.5) -> DataFrame:
+    """Pickup hours whose trips exceed ``factor`` times the mean hourly mart row."""
     bar = F.lit(factor) * hourly.agg(F.avg("trip_count")).scalar()
     by_hour = hourly.groupBy("pickup_hour", "time_of_day_category").agg(_sum_int("trip_count").alias("trips"))
     return (
@@ -241,6 +254,7 @@ def peak_demand_hours(hourly: DataFrame, factor: float = 1.5) -> DataFrame:
 
 
 def low_efficiency_periods(hourly: DataFrame, factor: float = 0.8) -> DataFrame:
+    """Times of day whose mean speed is below ``factor`` times the overall mean."""
     bar = F.lit(factor) * hourly.agg(F.avg("avg_speed")).scalar()
     by_period = hourly.groupBy("time_of_day_category").agg(F.avg("avg_speed").alias("avg_speed_mph"))
     return (
@@ -256,6 +270,7 @@ def low_efficiency_periods(hourly: DataFrame, factor: float = 0.8) -> DataFrame:
 
 
 def tip_recommendations(payment: DataFrame, promote_above: float = 15, improve_below: float = 10) -> DataFrame:
+    """Mean tip share per payment method with a recommendation."""
     by_method = payment.groupBy("payment_method").agg(F.avg("avg_tip_percentage").alias("avg_tip_pct"))
     advice = (
         F.when(F.col("avg_tip_pct") > promote_above, "Promote this payment method")
@@ -274,6 +289,7 @@ def tip_recommendations(payment: DataFrame, promote_above: float = 15, improve_b
 
 
 def daily_volume_bands(daily: DataFrame, high: int = 300000, medium: int = 200000) -> DataFrame:
+    """Each day's trips, revenue, charge and card use with a volume band, newest first."""
     band = (
         F.when(F.col("total_trips") > high, "High Volume")
         .when(F.col("total_trips") > medium, "Medium Volume")
@@ -292,6 +308,7 @@ def daily_volume_bands(daily: DataFrame, high: int = 300000, medium: int = 20000
 
 def weekly_trends(daily: DataFrame) -> DataFrame:
     # trunc(..., "week") gives the Monday on or before the date.
+    """Days rolled up into Monday-based weeks, newest week first."""
     weeks = daily.withColumn("week_start", F.trunc("pickup_date", "week"))
     return (
         weeks.groupBy("week_start")
@@ -308,6 +325,7 @@ def weekly_trends(daily: DataFrame) -> DataFrame:
 
 
 def location_totals(location: DataFrame) -> DataFrame:
+    """One row over the rate-code mart: rows, trips, mean charge, estimated revenue, distance."""
     return location.agg(
         F.count(F.lit(1)).alias("total_records"),
         _sum_int("trip_count").alias("total_trips"),
@@ -318,6 +336,7 @@ def location_totals(location: DataFrame) -> DataFrame:
 
 
 def rush_hour_profile(hourly: DataFrame, wrap_night: bool = False) -> DataFrame:
+    """Per pickup hour: trips, charge, estimated revenue and distance, with its rush period."""
     hour = F.col("pickup_hour")
     category = labels.range_label(hour, labels.RUSH_BANDS, labels.RUSH_OTHER)
     if wrap_night:
@@ -345,6 +364,7 @@ def rush_hour_profile(hourly: DataFrame, wrap_night: bool = False) -> DataFrame:
 
 
 def day_period_distribution(hourly: DataFrame) -> DataFrame:
+    """Trips, mean charge and hours covered per day period (hour 22 counts as evening)."""
     period = labels.range_label("pickup_hour", labels.DAY_PERIOD_BANDS, labels.DAY_PERIOD_OTHER)
     return (
         hourly.groupBy(period.alias("time_period"))
@@ -359,6 +379,7 @@ def day_period_distribution(hourly: DataFrame) -> DataFrame:
 
 
 def payment_totals(payment: DataFrame) -> DataFrame:
+    """One row over the payment mart: rows, trips, revenue, mean charge, tip and tip share."""
     return payment.agg(
         F.count(F.lit(1)).alias("payment_type_records"),
         _sum_int("trip_count").alias("total_trips"),
@@ -391,6 +412,7 @@ def distance_totals(staging: DataFrame) -> DataFrame:
 
 
 def executive_summary(daily: DataFrame, hourly: DataFrame, dataset_name: str) -> DataFrame:
+    """One row: days, trips, revenue, mean charge, card use and the busiest pickup hour."""
     by_hour = hourly.groupBy("pickup_hour").agg(F.sum("trip_count").alias("trips"))
     # Busiest hour; a tie goes to the smaller hour.
     peak_hour = by_hour.agg(
@@ -411,6 +433,7 @@ def executive_summary(daily: DataFrame, hourly: DataFrame, dataset_name: str) ->
 
 
 def daily_volatility(daily: DataFrame) -> DataFrame:
+    """One row: mean, peak, lowest and spread of daily trips; mean and peak daily revenue."""
     return daily.agg(
         r(F.avg("total_trips"), 0).alias("avg_daily_trips"),
         r(F.max("total_trips"), 0).alias("peak_daily_trips"),
@@ -458,6 +481,7 @@ def busiest_hours(hourly: DataFrame, n: int = 10, by_category: bool = True) -> D
 
 
 def payment_digest(payment: DataFrame) -> DataFrame:
+    """Rounded trips, revenue, tip share and market share per payment method."""
     all_trips = _total(payment, "trip_count")
     return (
         payment.groupBy("payment_method")
@@ -472,6 +496,7 @@ def payment_digest(payment: DataFrame) -> DataFrame:
 
 
 def distance_digest(distance: DataFrame) -> DataFrame:
+    """Rounded trips, mean charge, speed and fare efficiency per distance band."""
     return (
         distance.groupBy("distance_category")
         .agg(
@@ -485,6 +510,7 @@ def distance_digest(distance: DataFrame) -> DataFrame:
 
 
 def rate_code_digest(location: DataFrame) -> DataFrame:
+    """Rounded trips, mean charge and mean distance per rate code."""
     return (
         location.groupBy("rate_code_desc")
         .agg(
@@ -497,6 +523,7 @@ def rate_code_digest(location: DataFrame) -> DataFrame:
 
 
 def day_type_digest(daily: DataFrame) -> DataFrame:
+    """Rounded days, mean daily trips and revenue, and peak revenue per day type."""
     return (
         daily.groupBy("day_type")
         .agg(

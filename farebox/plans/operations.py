@@ -35,28 +35,34 @@ def job_run_state(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def latest_job_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Newest run of every catalogued job, or NO_RUNS."""
     runs = monitor.run_state(_table(spark, data_dir, "job_runs"))
     return monitor.latest_job_runs(runs, _table(spark, data_dir, "job_catalog"))
 
 
 def metric_windows(spark: SparkSession, data_dir: str, as_of: dt.datetime = DEFAULT_AS_OF,
                    hours_back: float = MONTH_HOURS) -> DataFrame:
+    """Metric summaries per five-minute period over the month before ``as_of``."""
     return monitor.metric_windows(_table(spark, data_dir, "job_metrics"), as_of, hours_back)
 
 
 def threshold_alarms(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Periods in which an alarm rule fires."""
     return monitor.threshold_alarms(_table(spark, data_dir, "job_metrics"), _table(spark, data_dir, "alarm_rules"))
 
 
 def cost_rollup(spark: SparkSession, data_dir: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+    """Cost per day and service over the week before ``as_of``, with a rounded total."""
     return monitor.cost_rollup(_table(spark, data_dir, "service_costs"), as_of)
 
 
 def cost_by_usage_type(spark: SparkSession, data_dir: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+    """Cost and line items per service and usage type over the week before ``as_of``."""
     return monitor.cost_by_usage_type(_table(spark, data_dir, "service_costs"), as_of)
 
 
 def budget_breaches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """First firing day per budget notification and period."""
     return monitor.budget_breaches(
         _table(spark, data_dir, "service_costs"), _table(spark, data_dir, "budget_notifications")
     )
@@ -64,6 +70,7 @@ def budget_breaches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def overall_health_status(spark: SparkSession, data_dir: str, as_of: dt.datetime = DEFAULT_AS_OF,
                           available: bool = True) -> DataFrame:
+    """One overall status from the main jobs, serving availability, failures and cost."""
     runs = monitor.run_state(_table(spark, data_dir, "job_runs"))
     return monitor.overall_health_status(
         runs,
