@@ -48,3 +48,31 @@ def test_shuffle_partitions_do_not_change_results(spark, sf001):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
     assert one == many
+
+
+def test_shares_add_up_to_one_hundred(spark, sf001):
+    from farebox.operators import dashboard, reports
+    from farebox.plans.workspace import workspace
+
+    m = workspace(spark, sf001).marts()
+    parts = [
+        (reports.payment_share(m.payment_analysis), "market_share_pct", 0.01),
+        (reports.distance_share(m.distance_analysis), "trip_share_pct", 0.01),
+        (reports.payment_digest(m.payment_analysis), "market_share_pct", 0.1),
+        (dashboard.payment_mix(m.payment_analysis), "market_share_percent", 0.01),
+        (dashboard.top_rate_codes(m.location_analysis), "market_share_percent", 0.01),
+    ]
+    for df, column, step in parts:
+        rows = df.collect()
+        assert abs(sum(r[column] for r in rows) - 100) <= step * len(rows) / 2 + 1e-9, column
+
+
+def test_all_marts_agree_on_trips_and_revenue(spark, sf001):
+    from farebox.operators import checks
+    from farebox.plans.workspace import workspace
+
+    m = workspace(spark, sf001).marts()
+    recon = checks.trip_reconciliation(m)
+    assert recon.select(checks.trips_disagree(recon)).first()[0] is False
+    revenue = [df.agg({"total_revenue": "sum"}).first()[0] for df in m]
+    assert max(revenue) - min(revenue) < 1e-6
