@@ -70,3 +70,15 @@ def test_export_summary_counts(spark, sf001):
     assert out["daily_volume_bands"]["row_count"] == trips.daily_volume_bands(spark, sf001).count()
     assert out["trip_reconciliation"]["column_names"].startswith("validation_type,")
     assert out["payment_totals"]["column_names"].startswith("payment_type_records,")
+
+
+def test_scan_raw_month_reads_one_month_with_declared_types(spark, sf001, scratch):
+    from farebox.sources.raw import scan_raw_month
+
+    land_raw_month(spark.read.parquet(f"{sf001}/trips_raw.parquet"), scratch, 2024, 2).collect()
+    nxt = spark.read.parquet(f"{sf001}/trips_raw_next.parquet")
+    land_raw_month(nxt, scratch, 2024, 3).collect()
+    march = scan_raw_month(spark, scratch, 2024, 3)
+    assert march.count() == nxt.count()
+    assert dict(march.dtypes)["passenger_count"] == "double"
+    assert "Airport_fee" in march.columns and "cbd_congestion_fee" in march.columns
