@@ -40,6 +40,11 @@ def new_run_folder(spark: SparkSession, kind: str) -> str:
     return f"{scratch_root(spark)}/farebox/{kind}/{uuid.uuid4().hex}"
 
 
+def folder_uri(folder: str) -> str:
+    """The folder as a URI, for writers that do not go through Spark."""
+    return folder if ":" in folder.split("/")[0] else f"file://{folder}"
+
+
 def stored(rows: DataFrame, kind: str) -> DataFrame:
     """The rows, written to a fresh shared folder and read back.
 
