@@ -1,0 +1,186 @@
+"""A hierarchical navigable small-world graph in numpy, for the vectors of one shard.
+
+Queries and insertions go many at a time: each step of a search follows one
+more vector for every query at once.
+"""
+
+from __future__ import annotations
+
+import io
+
+import numpy as np
+
+LINKS = 16  # per vector; twice as many on the lowest level
+BEAM = 64
+TOGETHER = 1024
+
+
+class SmallWorld:
+    """Unit vectors and, for each level from the lowest up, its members and their links."""
+
+    def __init__(self, vectors: np.ndarray, members: list[np.ndarray], links: list[np.ndarray]):
+        self.vectors, self.members, self.links = vectors, members, links
+
+    @classmethod
+    def build(cls, vectors: np.ndarray, seed: int = 5) -> SmallWorld:
+        """Links the vectors level by level, from the few of the highest to all."""
+        height = np.random.default_rng(seed).geometric(1 - 1 / LINKS, len(vectors)) - 1
+        order = np.argsort(-height, kind="stable")
+        graph = cls(vectors, [], [])
+        for level in range(int(height.max()), -1, -1):
+            members = order[: (height >= level).sum()]
+            graph.members.insert(0, members)
+            graph.links.insert(0, np.full((len(vectors), LINKS * (1 + (level == 0))), -1, np.int32))
+            done = 0
+            while done < len(members):
+                new = members[done : max(2 * done, 256)]
+                graph._insert(new, done)
+                done += len(new)
+        return graph
+
+    def _insert(self, new: np.ndarray, done: int) -> None:
+        """Links new members of the lowest level so far with those before them and each other."""
+        links = self.links[0]
+        for part in np.array_split(new, len(new) // TOGETHER + 1):
+            near = self.vectors[part] @ self.vectors[new].T
+            near[part[:, None] == new] = -np.inf
+            best = np.argpartition(-near, min(BEAM // 2, len(new) - 1), axis=1)[:, : BEAM // 2]
+            found, alike = new[best], np.take_along_axis(near, best, 1)
+            if done:
+                earlier, close = self.search(self.vectors[part], BEAM // 2)
+                found, alike = np.hstack([found, earlier]), np.hstack([alike, close])
+            links[part, :LINKS] = self._choose(found, alike, LINKS)
+        self._link_back(new)
+
+    def _link_back(self, new: np.ndarray) -> None:
+        """Adds the reverse of the new members' links; vectors with too many keep a choice of them."""
+        links = self.links[0]
+        source = np.repeat(new, LINKS)
+        target = links[new, :LINKS].ravel()
+        source, target = source[target >= 0], target[target >= 0]
+        touched = np.unique(target)
+        old = links[touched]
+        source = np.r_[source, old.ravel()]
+        target = np.r_[target, np.repeat(touched, old.shape[1])]
+        pair = np.unique(target[source >= 0].astype(np.int64) * len(self.vectors) + source[source >= 0])
+        target, source = np.divmod(pair, len(self.vectors))
+        alike = np.einsum("ij,ij->i", self.vectors[target], self.vectors[source])
+        order = np.lexsort((-alike, target))
+        target, source, alike = target[order], source[order], alike[order]
+        first = np.flatnonzero(np.r_[True, target[1:] != target[:-1]])
+        rank = np.arange(len(target)) - np.repeat(first, np.diff(np.r_[first, len(target)]))
+        kept = rank < BEAM
+        row = np.searchsorted(touched, target[kept])
+        table = np.full((len(touched), BEAM), -1, np.int64)
+        close = np.full((len(touched), BEAM), -np.inf, np.float32)
+        table[row, rank[kept]], close[row, rank[kept]] = source[kept], alike[kept]
+        for part in np.array_split(np.arange(len(touched)), len(touched) // TOGETHER + 1):
+            links[touched[part]] = self._choose(table[part], close[part], links.shape[1])
+
+    def _choose(self, found: np.ndarray, alike: np.ndarray, most: int) -> np.ndarray:
+        """Of each row's candidates those that no chosen one is closer to, then the closest others."""
+        order = np.argsort(-alike, axis=1, kind="stable")
+        found, alike = np.take_along_axis(found, order, 1), np.take_along_axis(alike, order, 1)
+        vectors = self.vectors[found]
+        between = vectors @ vectors.transpose(0, 2, 1)
+        real = np.isfinite(alike)
+        chosen = np.zeros(found.shape, bool)
+        for i in range(found.shape[1]):
+            covered = (chosen[:, :i] & (between[:, i, :i] >= alike[:, i, None])).any(axis=1)
+            chosen[:, i] = real[:, i] & ~covered & (chosen.sum(axis=1) < most)
+        first = np.argsort(np.where(chosen, 0, np.where(real, 1, 2)), axis=1, kind="stable")[:, :most]
+        picked = np.where(np.take_along_axis(real, first, 1), np.take_along_axis(found, first, 1), -1)
+        return np.pad(picked, ((0, 0), (0, most - picked.shape[1])), constant_values=-1)
+
+    def search(self, queries: np.ndarray, beam: int) -> tuple[np.ndarray, np.ndarray]:
+        """For each query the ``beam`` closest vectors that a walk finds, -1 beyond them, and their cosines."""
+        entry = np.full(len(queries), self.members[-1][0])
+        for level in range(len(self.links) - 1, 0, -1):
+            entry = self._walk(queries, entry, self.links[level], 1)[0][:, 0]
+        return self._walk(queries, entry, self.links[0], beam)
+
+    def _walk(self, queries, entry, links, beam):
+        count = len(queries)
+        ids = np.full((count, beam), -1)
+        alike = np.full((count, beam), -np.inf, np.float32)
+        open_ = np.zeros((count, beam), bool)
+        ids[:, 0], open_[:, 0] = entry, True
+        alike[:, 0] = np.einsum("ij,ij->i", queries, self.vectors[entry])
+        seen = np.zeros((count, len(self.vectors)), bool)
+        seen[np.arange(count), entry] = True
+        going = np.arange(count)
+        while len(going):
+            best = np.where(open_[going], alike[going], -np.inf).argmax(axis=1)
+            open_[going, best] = False
+            near = links[ids[going, best]]
+            fresh = (near >= 0) & ~seen[going[:, None], near]
+            seen[going[:, None], np.where(fresh, near, ids[going, best][:, None])] = True
+            row, column = np.nonzero(fresh)
+            close = np.full(near.shape, -np.inf, np.float32)
+            close[row, column] = np.einsum("ij,ij->i", queries[going[row]], self.vectors[near[row, column]])
+            all_close = np.hstack([alike[going], close])
+            top = np.argpartition(-all_close, beam - 1, axis=1)[:, :beam]
+            alike[going] = np.take_along_axis(all_close, top, 1)
+            ids[going] = np.take_along_axis(np.hstack([ids[going], near]), top, 1)
+            open_[going] = np.take_along_axis(np.hstack([open_[going], fresh]), top, 1)
+            going = going[open_[going].any(axis=1)]
+        return np.where(np.isfinite(alike), ids, -1), alike
+
+    def to_bytes(self) -> bytes:
+        out = io.BytesIO()
+        arrays = {f"members{i}": x for i, x in enumerate(self.members)}
+        arrays |= {f"links{i}": x[self.members[i]] for i, x in enumerate(self.links)}
+        np.savez(out, vectors=self.vectors, **arrays)
+        return out.getvalue()
+
+    @classmethod
+    def from_bytes(cls, content: bytes) -> SmallWorld:
+        stored = np.load(io.BytesIO(content))
+        vectors = stored["vectors"]
+        levels = sum(name.startswith("members") for name in stored.files)
+        members = [stored[f"members{i}"] for i in range(levels)]
+        links = []
+        for i, own in enumerate(members):
+            some = stored[f"links{i}"]
+            links.append(np.full((len(vectors), some.shape[1]), -1, np.int32))
+            links[-1][own] = some
+        return cls(vectors, members, links)
+
+
+def within(graph: SmallWorld, queries: np.ndarray, least: float, recall: float, seed: int = 3):
+    """Pairs (query, vector) with a cosine of at least ``least``.
+
+    A search is repeated with a wider beam for queries whose whole beam is
+    within reach, and for all queries until an audit against a full scan of
+    the shard, on some of the queries, shows the recall asked for.  Where a
+    beam would hold a good part of the shard, scanning it all costs less than
+    walking, and is exact.
+    """
+    size = len(graph.vectors)
+    audited = np.random.default_rng(seed).permutation(len(queries))[:256]
+    true = queries[audited] @ graph.vectors.T >= least
+    beam = BEAM
+    while True:
+        pairs = [_reach(graph, queries, np.arange(a, min(a + TOGETHER, len(queries))), least, beam)
+                 for a in range(0, len(queries), TOGETHER)]
+        a, b = (np.concatenate([pair[i] for pair in pairs]) for i in (0, 1))
+        found = np.isin(audited[np.nonzero(true)[0]] * size + np.nonzero(true)[1], a * size + b).sum()
+        if beam >= size or found >= recall * true.sum():
+            return a, b
+        beam *= 4
+
+
+def _reach(graph, queries, rows, least, beam):
+    found = []
+    while len(rows):
+        if beam * 16 >= len(graph.vectors):
+            for part in np.array_split(rows, len(rows) // TOGETHER + 1):
+                a, b = np.nonzero(queries[part] @ graph.vectors.T >= least)
+                found.append((part[a], b))
+            break
+        ids, alike = graph.search(queries[rows], beam)
+        full = alike.min(axis=1) >= least
+        a, b = np.nonzero((alike >= least) & ~full[:, None])
+        found.append((rows[a], ids[a, b]))
+        rows, beam = rows[full], beam * 4
+    return tuple(np.concatenate([pair[i] for pair in found]) for i in (0, 1))
