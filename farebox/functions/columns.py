@@ -16,13 +16,27 @@ def as_col(value: Column | str) -> Column:
     return value if isinstance(value, Column) else F.col(value)
 
 
+def _since_epoch(ts: Column | str) -> Column:
+    """Seconds since 1970-01-01 00:00:00 with their fraction.
+
+    Subtracting wall-clock times keeps the session time zone out; functions
+    such as ``timestamp_diff`` would read them as times of that zone.
+    """
+    return (as_col(ts) - epoch_ntz()).cast("interval second").cast("decimal(20,6)")
+
+
 def epoch_seconds(ts: Column | str) -> Column:
     """Whole seconds from 1970-01-01 00:00:00 to a wall-clock timestamp.
 
     The fraction of a second is dropped first (floor), so two times in the same
     second give the same value.
     """
-    return F.timestamp_diff("SECOND", epoch_ntz(), F.date_trunc("second", as_col(ts)))
+    return F.floor(_since_epoch(ts)).cast("bigint")
+
+
+def epoch_micros(ts: Column | str) -> Column:
+    """Microseconds from 1970-01-01 00:00:00 to a wall-clock timestamp."""
+    return (_since_epoch(ts) * 1_000_000).cast("bigint")
 
 
 def from_epoch_seconds(seconds: Column | str) -> Column:

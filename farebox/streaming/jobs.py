@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from farebox.functions.columns import epoch_ntz
+from farebox.functions.columns import epoch_micros, epoch_ntz
 from farebox.operators.marts import daily_summary
 from farebox.plans.jobs import stage_trips
 from farebox.schemas import DAILY
@@ -83,8 +83,7 @@ def metric_period_summary(points: DataFrame, period_seconds: int = 300, lateness
     the instant with the same UTC reading, so periods stay aligned to
     1970-01-01 00:00:00 whatever the session time zone.
     """
-    micros = F.timestamp_diff("MICROSECOND", epoch_ntz(), F.col("ts"))
-    timed = points.withColumn("event_time", F.timestamp_micros(micros)).withWatermark("event_time", lateness)
+    timed = points.withColumn("event_time", F.timestamp_micros(epoch_micros("ts"))).withWatermark("event_time", lateness)
     period = F.window("event_time", f"{period_seconds} seconds")
     agg = timed.groupBy("metric", "dimension", period.alias("period")).agg(
         F.count(F.lit(1)).alias("sample_count"),
