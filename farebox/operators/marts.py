@@ -16,21 +16,13 @@ from __future__ import annotations
 
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from farebox.functions import labels
 from farebox.functions.numeric import percent, ratio, round_half_away
 from farebox.schemas import DAILY, DISTANCE, HOURLY, LOCATION, PAYMENT
 
-# Relative rank error of the approximate medians: 1 / MEDIAN_ACCURACY.
-MEDIAN_ACCURACY = 10000
-# Most partial median digests one payment group's final merge receives.
-# Every scan task sends one digest per group, and a digest at this accuracy
-# holds thousands of samples, so the task count is capped before the partial
-# aggregation (``coalesce`` merges splits without a shuffle).
-MAX_DIGEST_TASKS = 8192
-
 
 class Marts(NamedTuple):
     daily_summary: DataFrame
@@ -139,19 +131,47 @@ def hourly_patterns(staging: DataFrame) -> DataFrame:
     return _finish_hourly(_aggregate(staging, HOURLY.grain, HOURLY_MEASURES))
 
 
-def payment_analysis(
-    staging: DataFrame, accuracy: int = MEDIAN_ACCURACY, max_digest_tasks: int = MAX_DIGEST_TASKS
-) -> DataFrame:
-    all_measures = _measures()
-    needed = ["payment_method", "day_type", "total_amount", "trip_distance", "tip_amount"]
-    trips = staging.select(*needed).coalesce(max_digest_tasks)
-    agg = trips.groupBy(*PAYMENT.grain).agg(
-        *[all_measures[m].alias(col) for col, m in PAYMENT_MEASURES],
-        F.percentile_approx("total_amount", 0.5, accuracy).alias("median_fare"),
-        F.percentile_approx("tip_amount", 0.5, accuracy).alias("median_tip"),
+def payment_medians(staging: DataFrame) -> DataFrame:
+    """Lower medians of charge and tip per payment method and day type.
+
+    Trips are first counted per group and amount, so a group that holds a
+    third of all trips reaches the shuffle as one row per amount and task.
+    Amounts are in cents and bounded by the cleaning rules, which also bounds
+    the rows of a group that the running count goes over.
+    """
+    grain = list(PAYMENT.grain)
+    amounts = F.array(
+        F.struct(F.lit("fare").alias("kind"), F.col("total_amount").alias("amount")),
+        F.struct(F.lit("tip").alias("kind"), F.col("tip_amount").alias("amount")),
+    )
+    counts = (
+        staging.select(*grain, F.inline(amounts))
+        .where(F.col("amount").isNotNull())
+        .groupBy(*grain, "kind", "amount")
+        .agg(_rows().alias("trips"))
     )
+    group = Window.partitionBy(*grain, "kind")
+    ranked = counts.withColumns({
+        "last_rank": F.sum("trips").over(group.orderBy("amount")),
+        "all_trips": F.sum("trips").over(group),
+    })
+    upper_half = ranked.where(F.col("last_rank") * 2 >= F.col("all_trips"))
+    return upper_half.groupBy(*grain).agg(
+        F.min(F.when(F.col("kind") == "fare", F.col("amount"))).alias("median_fare"),
+        F.min(F.when(F.col("kind") == "tip", F.col("amount"))).alias("median_tip"),
+    )
+
+
+def payment_analysis(staging: DataFrame) -> DataFrame:
+    agg = _aggregate(staging, PAYMENT.grain, PAYMENT_MEASURES)
+    medians = payment_medians(staging).withColumnsRenamed({key: f"median_{key}" for key in PAYMENT.grain})
+    same = [F.col(key).eqNullSafe(F.col(f"median_{key}")) for key in PAYMENT.grain]
     tip_share = percent("avg_tip", F.col("avg_fare") - F.col("avg_tip"))
-    return agg.withColumn("avg_tip_percentage", round_half_away(tip_share, 1)).select(*PAYMENT.columns)
+    return (
+        agg.join(medians, same, "left")
+        .withColumn("avg_tip_percentage", round_half_away(tip_share, 1))
+        .select(*PAYMENT.columns)
+    )
 
 
 def distance_analysis(staging: DataFrame) -> DataFrame:
@@ -204,12 +224,12 @@ def marts_from_groups(groups: DataFrame) -> dict[str, DataFrame]:
     return out
 
 
-def build_marts(staging: DataFrame, accuracy: int = MEDIAN_ACCURACY) -> Marts:
+def build_marts(staging: DataFrame) -> Marts:
     """The five marts, each as its own aggregation over the trips."""
     return Marts(
         daily_summary(staging),
         hourly_patterns(staging),
-        payment_analysis(staging, accuracy),
+        payment_analysis(staging),
         distance_analysis(staging),
         location_analysis(staging),
     )

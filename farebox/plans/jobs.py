@@ -3,8 +3,8 @@
 Raw to staging reads the month once and writes it once, with the cleaning
 filters pushed into the Parquet scan; its run-log figures (the cleaning audit
 and the staged summary) come from the committed output.  Staging to marts
-reads staging twice: one GROUPING SETS pass for four marts and one narrow
-pass for the payment mart's medians.
+makes one GROUPING SETS pass for four marts and two narrow ones for the
+payment mart.
 """
 
 from __future__ import annotations
@@ -19,7 +19,7 @@ from pyspark.sql.types import StructType
 
 from farebox.operators.clean import DEFAULT_RULES, CleaningRules, clean_trips
 from farebox.operators.enrich import enrich_trips
-from farebox.operators.marts import MEDIAN_ACCURACY, marts_from_groups, payment_analysis, shared_pass_groups
+from farebox.operators.marts import marts_from_groups, payment_analysis, shared_pass_groups
 from farebox.schemas import MARTS
 from farebox.session import scratch_root
 from farebox.sources.curated import read_marts, write_curated
@@ -94,23 +94,22 @@ def staging_to_marts(
     spark: SparkSession,
     staging_root: str,
     curated_root: str,
-    accuracy: int = MEDIAN_ACCURACY,
 ) -> tuple[DataFrame, dict]:
     """Rebuild the five marts in full from all staged months.
 
     Returns (one row per mart: table_name, row_count written; mart schemas).
     The marts cannot be updated in place (their medians do not merge), so each
-    run replaces every mart.  Staging is read twice: once for the daily,
-    hourly, distance and rate-code marts together (their groups are
-    checkpointed to the shared folder, a few hundred rows), and once, with
-    five columns, for the payment mart.  Row counts come from the stored marts.
+    run replaces every mart.  The daily, hourly, distance and rate-code marts
+    come from one pass over staging (their groups are checkpointed to the
+    shared folder, a few hundred rows); the payment mart reads five columns
+    for its means and four for its medians.  Row counts come from the stored marts.
     """
     scratch_root(spark)
     staging = read_staging(spark, staging_root)
     groups = shared_pass_groups(staging).checkpoint(eager=True)
     shared = marts_from_groups(groups)
     marts = [(spec, shared.get(spec.name)) for spec in MARTS]
-    marts = [(spec, df if df is not None else payment_analysis(staging, accuracy)) for spec, df in marts]
+    marts = [(spec, df if df is not None else payment_analysis(staging)) for spec, df in marts]
     # Each mart is its own small write; running them together overlaps them.
     with ThreadPoolExecutor(max_workers=len(marts)) as pool:
         list(pool.map(lambda pair: write_curated(pair[1], curated_root, pair[0]), marts))

@@ -1,27 +1,18 @@
-"""Approximate medians of the payment mart against a brute-force rank check."""
+"""Medians of the payment mart, worked out by hand."""
 
-import bisect
-import math
+from farebox.operators.marts import payment_medians
 
-from farebox.plans.workspace import workspace
 
-
-def _within_rank(values, median, accuracy=10000):
-    values = sorted(values)
-    n = len(values)
-    if n == 0:
-        return median is None
-    target = math.ceil(n / 2)
-    slack = n / accuracy
-    first = bisect.bisect_left(values, median) + 1
-    last = bisect.bisect_right(values, median)
-    return first <= last and first - slack <= target <= last + slack
-
-
-def test_medians_are_present_values_near_the_middle_rank(spark, sf01):
-    ws = workspace(spark, sf01)
-    staged = ws.staging().select("payment_method", "day_type", "total_amount", "tip_amount").toPandas()
-    for row in ws.marts().payment_analysis.collect():
-        group = staged[(staged.payment_method == row["payment_method"]) & (staged.day_type == row["day_type"])]
-        assert _within_rank(group.total_amount.dropna().tolist(), row["median_fare"])
-        assert _within_rank(group.tip_amount.dropna().tolist(), row["median_tip"])
+def test_lower_medians_of_even_odd_tied_and_missing_amounts(spark):
+    amounts = {
+        "even": [(4.0, 1.0), (1.0, 3.0), (3.0, 2.0), (2.0, 4.0)],
+        "odd": [(9.5, None), (1.25, 0.5), (7.0, 0.1)],
+        "tied": [(5.0, 0.0)] * 5 + [(6.0, 0.0)] * 4,
+        "missing": [(None, None), (None, 2.0)],
+    }
+    rows = [(method, "Weekday", fare, tip) for method, pairs in amounts.items() for fare, tip in pairs]
+    staged = spark.createDataFrame(
+        rows, "payment_method string, day_type string, total_amount double, tip_amount double"
+    )
+    found = {row.payment_method: (row.median_fare, row.median_tip) for row in payment_medians(staged).collect()}
+    assert found == {"even": (2.0, 2.0), "odd": (7.0, 0.1), "tied": (5.0, 0.0), "missing": (None, 2.0)}
