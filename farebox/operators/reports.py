@@ -419,7 +419,7 @@ def executive_summary(daily: DataFrame, hourly: DataFrame, dataset_name: str) ->
         F.max_by("pickup_hour", F.struct("trips", (-F.col("pickup_hour")).alias("earlier")))
     ).scalar()
     return daily.agg(
-        F.count_distinct("pickup_date").alias("days_analyzed"),
+        F.when(F.count(F.lit(1)) > 0, F.count_distinct("pickup_date")).alias("days_analyzed"),
         F.coalesce(_sum_int("total_trips"), F.lit(0).cast("bigint")).alias("total_trips"),
         r(F.sum("total_revenue"), 2).alias("total_revenue"),
         r(F.avg("revenue_per_trip"), 2).alias("avg_fare_per_trip"),
