@@ -1,7 +1,8 @@
 """Runnable lake jobs: landing, multi-month staging, external tables, typed loads, exports.
 
-Each function takes ``(spark, data_dir)`` and writes under a fresh folder of
-the shared scratch root, so repeated calls never disturb each other.
+Each function takes ``(spark, data_dir)``, does its job on every call, and
+writes under the folder that the shared scratch root holds for these tables, so
+a repeated call replaces what the one before it wrote.
 """
 
 from __future__ import annotations
@@ -14,7 +15,6 @@ from farebox.plans.jobs import raw_to_staging as stage_month
 from farebox.plans.trips import DATASET_NAME
 from farebox.plans.workspace import FIRST_MONTH, NEXT_MONTH, table_path, workspace
 from farebox.schemas import MARTS
-from farebox.session import new_run_folder
 from farebox.sources.catalog import ExternalTable
 from farebox.sources.catalog import register_external_tables as register
 from farebox.sources.export import export_csv, export_summary
@@ -28,10 +28,16 @@ def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
+def _now(summary: DataFrame) -> DataFrame:
+    """A summary of a few rows as it is now, whatever later runs replace."""
+    return summary.sparkSession.createDataFrame(summary.collect(), summary.schema)
+
+
 def land_raw_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land February's raw file under dataset/year/month folders and count it back."""
-    root = f"{new_run_folder(spark, 'landing')}/raw"
-    return land(_table(spark, data_dir, "trips_raw"), root, 2024, 2, RAW_DATASET)
+    root = f"{workspace(spark, data_dir).root}/landing"
+    landed = land(_table(spark, data_dir, "trips_raw"), root, 2024, 2, RAW_DATASET)
+    return _now(landed)
 
 
 def stage_months(spark: SparkSession, data_dir: str, staging_root: str) -> None:
@@ -59,7 +65,7 @@ def register_external_tables(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_typed_marts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed daily_summary table loaded from the mart files (the other four load alike)."""
-    tables = workspace(spark, data_dir).typed_tables()
+    tables = workspace(spark, data_dir).reload_typed_tables()
     return spark.table(tables["daily_summary"])
 
 
@@ -82,11 +88,11 @@ def export_report_csv(spark: SparkSession, data_dir: str) -> DataFrame:
         "executive_summary": reports.executive_summary(m.daily_summary, m.hourly_patterns, DATASET_NAME),
         "trip_reconciliation": checks.trip_reconciliation(m),
     }
-    root = new_run_folder(spark, "exports")
+    root = f"{workspace(spark, data_dir).root}/exports"
     out = None
     for name, report in exports.items():
         path = f"{root}/{name}"
         export_csv(report, path)
         summary = export_summary(spark, name, path)
         out = summary if out is None else out.unionByName(summary)
-    return out
+    return _now(out)

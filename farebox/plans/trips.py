@@ -39,12 +39,12 @@ def _raw(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def raw_to_staging(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stage February's raw trips and return every stored staging row."""
-    return workspace(spark, data_dir).staging()
+    return workspace(spark, data_dir).stage_again()
 
 
 def staging_to_marts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild the five marts from staging; one row per mart with rows written."""
-    return workspace(spark, data_dir).mart_counts()
+    return workspace(spark, data_dir).rebuild_marts()
 
 
 def cleaning_audit(spark: SparkSession, data_dir: str) -> DataFrame:

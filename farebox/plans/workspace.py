@@ -15,7 +15,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from farebox.operators.marts import MEDIAN_ACCURACY, Marts
+from farebox.operators.marts import Marts
 from farebox.plans.jobs import StagingReport, raw_to_staging, staging_to_marts
 from farebox.schemas import MARTS
 from farebox.session import new_run_folder
@@ -38,13 +38,13 @@ class TripWorkspace:
     """Staging, marts and typed tables built from ``trips_raw`` in ``data_dir``,
     and a two-month lake built from ``trips_raw`` and ``trips_raw_next``."""
 
-    def __init__(self, spark: SparkSession, data_dir: str, accuracy: int = MEDIAN_ACCURACY):
+    def __init__(self, spark: SparkSession, data_dir: str):
         self.spark = spark
         self.data_dir = data_dir
-        self.accuracy = accuracy
         self.root = new_run_folder(spark, "trips")
-        self.staging_root = f"{self.root}/staging"
-        self.curated_root = f"{self.root}/curated"
+        self._runs = 0
+        self.staging_root = self._new_root("staging")
+        self.curated_root = self._new_root("curated")
         self.database = f"farebox_{uuid.uuid4().hex[:12]}"
         self._lock = threading.RLock()
         self._staging_report: StagingReport | None = None
@@ -53,6 +53,32 @@ class TripWorkspace:
         self._typed_tables: dict | None = None
         self._two_months: dict | None = None
 
+    def _new_root(self, layer: str) -> str:
+        """A folder for one build of a layer; what earlier builds returned stays readable."""
+        self._runs += 1
+        return f"{self.root}/{layer}/run={self._runs:04d}"
+
+    def stage_again(self) -> DataFrame:
+        """Runs raw to staging anew.  Marts and typed tables follow when next asked for."""
+        with self._lock:
+            self.staging_root = self._new_root("staging")
+            self._staging_report = self._mart_counts = self._typed_tables = None
+            self.curated_root = self._new_root("curated")
+            return self.staging()
+
+    def rebuild_marts(self) -> DataFrame:
+        """Runs staging to marts anew."""
+        with self._lock:
+            self.curated_root = self._new_root("curated")
+            self._mart_counts = self._typed_tables = None
+            return self.mart_counts()
+
+    def reload_typed_tables(self) -> dict[str, str]:
+        """Loads the typed tables anew from the marts."""
+        with self._lock:
+            self._typed_tables = None
+            return self.typed_tables()
+
     def raw(self) -> DataFrame:
         return read_raw(self.spark, table_path(self.data_dir, "trips_raw"))
 
@@ -71,7 +97,7 @@ class TripWorkspace:
             if self._mart_counts is None:
                 self.staging_report()
                 self._mart_counts, self._mart_schemas = staging_to_marts(
-                    self.spark, self.staging_root, self.curated_root, self.accuracy
+                    self.spark, self.staging_root, self.curated_root
                 )
             return self._mart_counts
 
@@ -124,7 +150,7 @@ class TripWorkspace:
                     trips = self.spark.read.parquet(table_path(self.data_dir, name))
                     land_raw_month(trips, layers["raw"], year, month, RAW_DATASET).collect()
                     raw_to_staging(trips, layers["staging"], source_month)
-                staging_to_marts(self.spark, layers["staging"], layers["curated"], self.accuracy)
+                staging_to_marts(self.spark, layers["staging"], layers["curated"])
                 self._two_months = layers
             return self._two_months
 
