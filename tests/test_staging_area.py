@@ -144,12 +144,12 @@ def test_workspace_is_rebuilt_when_the_trip_file_changes(spark, sf001, scratch):
 
     folder = f"{scratch}/tables"
     os.makedirs(folder)
-    shutil.copy(f"{sf001}/trips_raw.parquet", f"{folder}/trips_raw.parquet")
+    shutil.copyfile(f"{sf001}/trips_raw.parquet", f"{folder}/trips_raw.parquet")
     first = workspace(spark, folder)
     assert workspace(spark, folder) is first
     trips_df(spark, [trip()]).coalesce(1).write.parquet(f"{scratch}/one")
     part = [p for p in os.listdir(f"{scratch}/one") if p.endswith(".parquet")][0]
-    shutil.copy(f"{scratch}/one/{part}", f"{folder}/trips_raw.parquet")
+    shutil.copyfile(f"{scratch}/one/{part}", f"{folder}/trips_raw.parquet")
     second = workspace(spark, folder)
     assert second is not first
     assert second.staging().count() == 1
