@@ -12,6 +12,8 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType, _parse_datatype_string
 
 
+PART_BYTES = 4 << 20  # of a batch at a time, since Spark's batches may be much larger
+
 _kept: dict[type, tuple[str, object]] = {}
 
 
@@ -25,8 +27,8 @@ def once_per_worker(kind: type, key: str, make: Callable):
 def map_batches(rows: DataFrame, start: Callable, schema: str) -> DataFrame:
     """The columns that a function makes of each batch of rows.
 
-    ``start`` runs once in each task and returns the function from a batch to
-    a dictionary of columns, so that tables it needs are built once a task.
+    ``start`` runs once in each task and returns the function from a part of a
+    batch to a dictionary of columns, so that tables it needs are built once a task.
     """
     fields: StructType = _parse_datatype_string(schema)
     arrow = to_arrow_schema(fields)
@@ -34,7 +36,9 @@ def map_batches(rows: DataFrame, start: Callable, schema: str) -> DataFrame:
     def run(batches):
         convert = start()
         for batch in batches:
-            yield pa.RecordBatch.from_pydict(convert(batch), schema=arrow)
+            size = max(1, batch.num_rows * PART_BYTES // max(batch.nbytes, 1))
+            for at in range(0, batch.num_rows, size):
+                yield pa.RecordBatch.from_pydict(convert(batch.slice(at, size)), schema=arrow)
 
     return rows.mapInArrow(run, fields)
 

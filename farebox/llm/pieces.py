@@ -60,7 +60,7 @@ class BacktrackingEncoder:
         for piece in reachable:
             self.longest.add_word(piece, len(piece))
         self.longest.make_automaton()
-        self.agree = WordTable(self._agree, most=1_000_000, longest=2)
+        self.agree = WordTable(self._agree, most=300_000, longest=2)
         self.words = WordTable(self._packed)
 
     def _agree(self, pair: tuple[str, str]) -> bool:

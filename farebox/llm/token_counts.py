@@ -21,7 +21,7 @@ LAST_CODE_POINT = 0x10FFFF
 class MergeCounter:
     """Counts the tokens of words; one for each worker."""
 
-    def __init__(self, vocabulary: PieceVocabulary, most: int = 1_000_000):
+    def __init__(self, vocabulary: PieceVocabulary, most: int = 300_000):
         ranks = vocabulary.ranks
         symbols = {piece: i for i, piece in enumerate(ranks)}
         for char in {char for piece in ranks for char in piece}:

@@ -94,7 +94,7 @@ def load_vocabulary(path: str | None = None) -> PieceVocabulary:
 class WordTable(dict):
     """Remembers results by word, and forgets all when it holds ``most`` of them."""
 
-    def __init__(self, compute, most: int = 600_000, longest: int = 64):
+    def __init__(self, compute, most: int = 200_000, longest: int = 64):
         super().__init__()
         self.compute, self.most, self.longest = compute, most, longest
 
