@@ -173,7 +173,7 @@ def within(graph: SmallWorld, queries: np.ndarray, least: float, recall: float,
 def _reach(graph, queries, rows, least, beam):
     found = []
     while len(rows):
-        if beam * 16 >= len(graph.vectors):
+        if beam * 64 >= len(graph.vectors):
             for part in np.array_split(rows, len(rows) // TOGETHER + 1):
                 a, b = np.nonzero(queries[part] @ graph.vectors.T >= least)
                 found.append((part[a], b))

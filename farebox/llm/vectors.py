@@ -19,7 +19,7 @@ from farebox.llm.components import connected, local_components
 from farebox.llm.small_world import SmallWorld, within
 from farebox.session import stored
 
-SHARD_VECTORS, SHARD_NUMBERS = 8192, 1 << 22
+SHARD_VECTORS, SHARD_NUMBERS = 32_768, 1 << 22  # large shards: each vector is looked up in all of them
 PER_LENGTH = 1 << 24  # shards that vectors of one length may have
 
 
