@@ -15,6 +15,7 @@ from farebox.plans.jobs import raw_to_staging as stage_month
 from farebox.plans.trips import DATASET_NAME
 from farebox.plans.workspace import FIRST_MONTH, NEXT_MONTH, table_path, workspace
 from farebox.schemas import MARTS
+from farebox.session import new_run_folder
 from farebox.sources.catalog import ExternalTable
 from farebox.sources.catalog import register_external_tables as register
 from farebox.sources.export import export_csv, export_summary
@@ -48,7 +49,9 @@ def stage_months(spark: SparkSession, data_dir: str, staging_root: str) -> None:
 
 def stage_two_months(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stage two months into one staging area and read them back as one table."""
-    return read_staging(spark, workspace(spark, data_dir).two_months()["staging"])
+    staging_root = new_run_folder(spark, "two_months")
+    stage_months(spark, data_dir, staging_root)
+    return read_staging(spark, staging_root)
 
 
 def register_external_tables(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,8 +59,10 @@ def register_external_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     layers = workspace(spark, data_dir).two_months()
     tables = [
         # Month folders are two-digit text ("02"), as landing reports them.
-        ExternalTable("raw_trips", layers["raw"], ("dataset", "year", "month"), (("month", T.StringType()),)),
-        ExternalTable("staging_trips", layers["staging"], ("source_month", "pickup_date", "time_of_day_category")),
+        ExternalTable("raw_trips", layers["raw"], ("dataset", "year", "month"), (("month", T.StringType()),), 3),
+        ExternalTable(
+            "staging_trips", layers["staging"], ("source_month", "pickup_date", "time_of_day_category"), written_at=1
+        ),
     ] + [ExternalTable(spec.name, f"{layers['curated']}/{spec.name}", spec.partitions) for spec in MARTS]
     database = "farebox_lake_" + workspace(spark, data_dir).database.rsplit("_", 1)[-1]
     return register(spark, database, tables)

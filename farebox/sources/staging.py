@@ -4,20 +4,27 @@ Layout: ``<root>/source_month=YYYY-MM/pickup_date=.../time_of_day_category=.../`
 Each run owns exactly one ``source_month`` folder and replaces it as a whole,
 so a rerun (after a crash or a completed run) leaves the month exactly as one
 clean run would, and trips whose pickup falls in another month never touch
-that month's folder.  Files are committed by Spark's output committer, so the
-part files of a stopped run stay in hidden ``_temporary`` folders that readers
-skip: after a stop the month reads as empty, never partial or doubled, until
-the rerun commits it again.
+that month's folder.  A run writes beside the month and takes its place only
+when all files are committed, so a run that fails leaves the month as it was.
+The replaced month is kept under ``_replaced``, which readers skip; remove it
+when no query that began before the run still reads it.
 """
 
 from __future__ import annotations
 
+import uuid
+
+from pyspark.errors import SparkRuntimeException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.errors import AnalysisException
+from pyspark.sql import types as T
 
 from farebox.operators.enrich import normalize_staging
 from farebox.schemas import DERIVED_COLUMNS, RAW_COLUMNS, SOURCE_MONTH, STAGING_PARTITIONS, STAGING_SCHEMA
+from farebox.sources.folders import a_data_file, file_system, move, subfolders
+
+# Spark's errors for a folder that holds files at different depths.
+MIXED_LAYOUT = ("CONFLICTING_PARTITION_COLUMN_NAMES", "CONFLICTING_DIRECTORY_STRUCTURES")
 
 
 def month_folder(root: str, source_month: str) -> str:
@@ -33,36 +40,46 @@ def write_staging(trips: DataFrame, root: str, source_month: str) -> None:
     split, and no task carries a whole hot date.
     """
     data = trips.drop(SOURCE_MONTH) if SOURCE_MONTH in trips.columns else trips
+    spark, run = trips.sparkSession, uuid.uuid4().hex
+    incoming = month_folder(f"{root.rstrip('/')}/_incoming/{run}", source_month)
     (
         data.hint("rebalance", *STAGING_PARTITIONS)
-        .write.mode("overwrite")
-        .option("compression", "snappy")
+        .write.option("compression", "snappy")
         .partitionBy(*STAGING_PARTITIONS)
-        .parquet(month_folder(root, source_month))
+        .parquet(incoming)
     )
+    current = month_folder(root, source_month)
+    fs, path = file_system(spark, current)
+    if fs.exists(path):
+        move(spark, current, month_folder(f"{root.rstrip('/')}/_replaced/{run}", source_month))
+    move(spark, incoming, current)
+    spark.catalog.refreshByPath(current)
 
 
 def read_staging(spark: SparkSession, root: str) -> DataFrame:
     """All staged months as one table, schemas merged across months.
 
-    Columns come back in staging order: raw columns, derived columns,
-    ``source_month``, then columns that later months added.
+    One run writes a month with one schema, so one file per month tells the
+    columns of all.  They come back in staging order: raw columns, derived
+    columns, ``source_month``, then columns that later months added.
     """
+    samples = [f for f in (a_data_file(spark, month) for month in subfolders(spark, root, 1)) if f]
+    if not samples:  # no month, or none that kept a trip
+        return spark.createDataFrame([], STAGING_SCHEMA)
+    folders = [STAGING_SCHEMA[name] for name in (SOURCE_MONTH, *STAGING_PARTITIONS)]
+    stored = spark.read.option("mergeSchema", "true").parquet(*samples).schema
+    stored = T.StructType([f for f in stored.fields if f not in folders])
     try:
-        df = spark.read.option("mergeSchema", "true").option("basePath", root).parquet(root)
-    except AnalysisException as err:
-        # A staging area whose months kept no trips holds no data files.
-        if "UNABLE_TO_INFER_SCHEMA" in str(err):
-            return spark.createDataFrame([], STAGING_SCHEMA)
-        raise
-    except Exception:
-        # Folder discovery refuses mixed layouts (files written at different
-        # folder depths).  Read every file instead: the folder columns are
-        # lost, so the month is taken from each file's path and the date and
-        # time of day are rebuilt from the pickup time.
-        df = spark.read.option("mergeSchema", "true").option("recursiveFileLookup", "true").parquet(root)
+        df = spark.read.schema(T.StructType(stored.fields + folders)).parquet(root)
+    except SparkRuntimeException as err:
+        if err.getCondition() not in MIXED_LAYOUT:
+            raise
+        # Read every file instead: the folder columns are lost, so the month is
+        # taken from each file's path, and the date and time of day are rebuilt
+        # from the pickup time.
+        df = spark.read.schema(stored).option("recursiveFileLookup", "true").parquet(root)
         month = F.regexp_extract(F.col("_metadata.file_path"), f"{SOURCE_MONTH}=([^/]+)", 1)
         df = df.withColumn(SOURCE_MONTH, month)
-    df = normalize_staging(df).withColumn(SOURCE_MONTH, F.col(SOURCE_MONTH).cast("string"))
+    df = normalize_staging(df)
     extras = [c for c in df.columns if c not in RAW_COLUMNS and c not in DERIVED_COLUMNS and c != SOURCE_MONTH]
     return df.select(*RAW_COLUMNS, *DERIVED_COLUMNS, SOURCE_MONTH, *extras)

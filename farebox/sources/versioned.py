@@ -13,17 +13,13 @@ import re
 
 from pyspark.sql import DataFrame, SparkSession
 
-_VERSION = re.compile(r"version=(\d+)$")
-
+from farebox.sources.folders import file_system
 
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    jpath = jvm.org.apache.hadoop.fs.Path(path)
-    return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jpath
+_VERSION = re.compile(r"version=(\d+)$")
 
 
 def committed_versions(spark: SparkSession, root: str) -> list[int]:
-    fs, jroot = _fs(spark, root)
+    fs, jroot = file_system(spark, root)
     if not fs.exists(jroot):
         return []
     versions = []

@@ -82,3 +82,33 @@ def test_scan_raw_month_reads_one_month_with_declared_types(spark, sf001, scratc
     assert march.count() == nxt.count()
     assert dict(march.dtypes)["passenger_count"] == "double"
     assert "Airport_fee" in march.columns and "cbd_congestion_fee" in march.columns
+
+
+def test_every_registered_table_returns_every_stored_row(spark, sf001):
+    listing = lake.register_external_tables(spark, sf001).collect()
+    database = _raw_table(spark).split(".")[0]
+    stored = [spark.read.parquet(f"{sf001}/{name}.parquet") for name in ("trips_raw", "trips_raw_next")]
+    raw = spark.table(f"{database}.raw_trips")
+    rows = raw.collect()
+    assert len(rows) == sum(month.count() for month in stored)
+    assert sum(r["passenger_count"] or 0 for r in rows) == sum(
+        month.selectExpr("sum(passenger_count)").first()[0] for month in stored
+    )
+    assert {(r["dataset"], r["year"], r["month"]) for r in rows} == {("nyc_taxi", 2024, "02"), ("nyc_taxi", 2024, "03")}
+    assert raw.where("month = '03' and cbd_congestion_fee is not null").count() > 0
+    layers = workspace(spark, sf001).two_months()
+    for name in {r["table_name"] for r in listing} - {"raw_trips"}:
+        folder = layers["staging"] if name == "staging_trips" else f"{layers['curated']}/{name}"
+        assert len(spark.table(f"{database}.{name}").collect()) == spark.read.parquet(folder).count()
+
+
+def test_registering_again_shows_a_month_that_landed_since(spark, sf001, scratch):
+    from farebox.sources.catalog import ExternalTable, register_external_tables
+
+    table = ExternalTable("raw_again", scratch, ("dataset", "year", "month"), written_at=3)
+    counts = []
+    for month, name in ((2, "trips_raw"), (3, "trips_raw_next"), (4, "trips_raw_next")):
+        land_raw_month(spark.read.parquet(f"{sf001}/{name}.parquet").limit(10), scratch, 2024, month).collect()
+        register_external_tables(spark, "registered_again", [table])
+        counts.append(len(spark.table("registered_again.raw_again").collect()))
+    assert counts == [10, 20, 30]

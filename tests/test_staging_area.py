@@ -153,3 +153,27 @@ def test_workspace_is_rebuilt_when_the_trip_file_changes(spark, sf001, scratch):
     second = workspace(spark, folder)
     assert second is not first
     assert second.staging().count() == 1
+
+
+def test_a_rerun_that_fails_leaves_the_month_readable(spark, scratch):
+    import pytest
+
+    root = f"{scratch}/staging"
+    good = trips_df(spark, [trip(), trip(payment_type=2)])
+    raw_to_staging(good, root, "2024-02")
+    before = _multiset(read_staging(spark, root))
+    failing = good.withColumn("extra", F.raise_error(F.lit("made up for the test")).cast("double"))
+    with pytest.raises(Exception, match="made up for the test"):
+        raw_to_staging(failing, root, "2024-02")
+    assert _multiset(read_staging(spark, root)) == before
+
+
+def test_columns_come_from_one_file_per_month(spark, sf001, scratch, monkeypatch):
+    from pyspark.sql.readwriter import DataFrameReader
+
+    root = f"{scratch}/staging"
+    stage_months(spark, sf001, root)
+    read, real = [], DataFrameReader.parquet
+    monkeypatch.setattr(DataFrameReader, "parquet", lambda self, *paths, **o: read.append(paths) or real(self, *paths, **o))
+    read_staging(spark, root)
+    assert [len(paths) for paths in read] == [2, 1] and read[1] == (root,)
