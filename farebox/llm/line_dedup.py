@@ -69,15 +69,10 @@ def remove_shared_lines(
     found = docs.select(F.struct(*kept).alias("doc"), own_text.alias("own_text")).join(hits, "own_text", "left")
     whole = F.split(F.col(f"doc.{text}"), "\n")
     clean = F.filter(whole, lambda line: ~F.array_contains("shared", trimmed(line)))
-    n_lines = F.coalesce(F.size(whole), F.lit(0))
-    return (
-        found.withColumn("clean", F.when(F.col("shared").isNull(), whole).otherwise(clean))
-        .select(
-            "doc.*",
-            F.array_join("clean", "\n").alias("clean"),
-            F.when(F.col(f"doc.{text}").isNull(), 0).otherwise(n_lines).alias("n_lines"),
-            F.when(F.col(f"doc.{text}").isNull(), 0).otherwise(n_lines - F.size("clean")).alias("n_removed"),
-        )
-        .withColumn(text, F.col("clean"))
-        .drop("clean")
+    left = F.when(F.col("shared").isNull(), whole).otherwise(clean)
+    is_null = F.col(f"doc.{text}").isNull()
+    return found.withColumn("left", left).select(
+        *(F.array_join("left", "\n").alias(name) if name == text else F.col(f"doc.`{name}`") for name in kept),
+        F.when(is_null, 0).otherwise(F.size(whole)).alias("n_lines"),
+        F.when(is_null, 0).otherwise(F.size(whole) - F.size("left")).alias("n_removed"),
     )

@@ -122,13 +122,17 @@ def repeat_documents(mixed: DataFrame, text: str = "text") -> DataFrame:
     A part is the leading words of the text.  Documents without taken words
     are left out, and the columns that mixing added are dropped.
     """
-    parts = F.ceil(F.col("taken") / F.col("size"))
-    words = F.least(F.col("size"), F.col("taken") - F.col("repetition") * F.col("size"))
+    added = ("size", "source_size", "target", "taken")
+    size, taken = F.col("doc.size"), F.col("doc.taken")
+    last = (F.ceil(taken / size) - 1).cast("int")
+    words = F.least(size, taken - F.col("repetition") * size)
+    whole = F.col(f"doc.`{text}`")
+    written = F.when(words < size, leading_words(whole, words)).otherwise(whole).alias(text)
     return (
         mixed.where("taken > 0")
-        .withColumn("repetition", F.explode(F.sequence(F.lit(0), (parts - 1).cast("int"))))
-        .withColumn(text, F.when(words < F.col("size"), leading_words(F.col(text), words)).otherwise(F.col(text)))
-        .drop("size", "source_size", "target", "taken", "repetition")
+        .select(F.struct("*").alias("doc"))
+        .select("doc", F.explode(F.sequence(F.lit(0), last)).alias("repetition"))
+        .select(*(written if name == text else F.col(f"doc.`{name}`") for name in mixed.columns if name not in added))
     )
 
 

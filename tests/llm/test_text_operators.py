@@ -13,7 +13,7 @@ from farebox.llm import exact_dedup, jaccard, line_dedup, mixing, pieces, qualit
 from farebox.llm.range_coder import BLOCK, LAST_ID, decode_blocks, encode_blocks
 from farebox.session import folder_uri
 
-SCHEMA = "doc_id long, text string, source string, `row` string, `key` int, taken int, component int, size int"
+SCHEMA = "doc_id long, text string, source string, `row` string, `key` int, taken int, component int, size int, clean int, repetition int"
 
 
 def words(count: int, seed: int) -> str:
@@ -32,7 +32,7 @@ TEXTS = [
 
 @pytest.fixture(scope="module")
 def docs(spark):
-    return spark.createDataFrame([(i, t, s, "x", 1, 2, 3, 4) for i, t, s in TEXTS], SCHEMA)
+    return spark.createDataFrame([(i, t, s, "x", 1, 2, 3, 4, 5, 6) for i, t, s in TEXTS], SCHEMA)
 
 
 @pytest.fixture(scope="module")
@@ -134,19 +134,25 @@ def test_water_filling_and_mix(docs, none):
         own = [row for row in rows if row.source == source]
         assert abs(sum(row.taken for row in own) - own[0].target) <= len(own)
         assert all(row.taken <= 3 * row["size"] for row in own)
-    written = mixing.repeat_documents(mixed).agg(F.sum(F.regexp_count("text", F.lit(mixing.WORD)))).first()[0]
+    repeated = mixing.repeat_documents(mixed)
+    assert repeated.columns == [name for name in docs.columns if name not in ("taken", "size")]
+    assert {row.repetition for row in repeated.collect()} == {6}
+    written = repeated.agg(F.sum(F.regexp_count("text", F.lit(mixing.WORD)))).first()[0]
     assert written == sum(row.taken for row in rows)
     assert mixing.mix_sources(none).count() == 0
 
 
-def test_shared_lines(spark, none):
+def test_shared_lines(spark, docs, none):
     rows = [(i, f"own {i}\n shared \n\nfew", f"site{i % 12}") for i in range(24)] + [(99, None, None), (100, "shared", None)]
     rows = [(i, text.replace("few", "few" if i < 3 else "") if text else text, site) for i, text, site in rows]
-    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
-    found = {row.doc_id: row for row in line_dedup.remove_shared_lines(docs).collect()}
+    sites = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    found = {row.doc_id: row for row in line_dedup.remove_shared_lines(sites).collect()}
     assert found[1].text == "own 1\n\nfew" and (found[1].n_lines, found[1].n_removed) == (4, 1)
     assert found[5].text == "own 5\n\n" and found[99].text is None and found[100].text == ""
     assert line_dedup.remove_shared_lines(none).count() == 0
+    odd = line_dedup.remove_shared_lines(docs)
+    assert odd.columns == [*docs.columns, "n_lines", "n_removed"]
+    assert {(row.text, row.clean) for row in odd.collect()} == {(text, 5) for _, text, _ in TEXTS}
 
 
 def test_quality_on_held_out_texts(spark, docs, none):
