@@ -60,8 +60,8 @@ class BacktrackingEncoder:
         for piece in reachable:
             self.longest.add_word(piece, len(piece))
         self.longest.make_automaton()
-        self.agree = WordTable(self._agree, most=300_000, longest=2)
-        self.words = WordTable(self._packed)
+        self.agree = WordTable(self._agree, most=100_000, longest=2)
+        self.words = WordTable(self._packed, most=100_000)
 
     def _agree(self, pair: tuple[str, str]) -> bool:
         """Whether two pieces stay apart when their text is merged again from characters.
