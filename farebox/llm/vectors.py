@@ -1,10 +1,10 @@
-"""Near-duplicate embeddings: small-world graphs per shard, queried by every shard.
+"""Near-duplicate embeddings: every shard of vectors compared with every other.
 
 Equal vectors are first taken together.  The distinct ones are dealt out to
-shards of limited size, each of which gets a graph.  The vectors of each
-shard are then looked up in its own graph and in those of the shards after
-it, which finds each link once; cosines are verified in double precision.
-A task returns one row for a linked vector, not one for a link.
+shards of limited size.  Each shard is compared in full with itself and with
+the shards after it, which finds every link once: within a shard, matrix
+products cost less than walking an index, and miss nothing.  A task returns
+one row for a linked vector, not one for a link.
 """
 
 from __future__ import annotations
@@ -16,10 +16,10 @@ from pyspark.sql import functions as F
 
 from farebox.llm.batches import whole_groups
 from farebox.llm.components import connected, local_components
-from farebox.llm.small_world import SmallWorld, within
 from farebox.session import stored
 
-SHARD_VECTORS, SHARD_NUMBERS = 32_768, 1 << 22  # large shards: each vector is looked up in all of them
+SHARD_VECTORS, SHARD_NUMBERS = 32_768, 1 << 22  # large shards: each is sent to all others
+BLOCK = 64  # vectors compared with a shard at a time
 PER_LENGTH = 1 << 24  # shards that vectors of one length may have
 
 
@@ -27,43 +27,59 @@ def _units(vectors: np.ndarray) -> np.ndarray:
     return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
 
 
-def _build(batches):
-    """One row for each shard: its graph, and its vectors' numbers and copies."""
+def _pack(batches):
+    """One row for each shard: its vectors, their numbers and copies."""
     for starts, table in whole_groups(batches, 1):
         for first, end in zip(starts, [*starts[1:], table.num_rows]):
             rows = table.slice(first, end - first)
-            vectors = rows.column(3).combine_chunks().flatten().to_numpy().reshape(len(rows), -1).astype(np.float64)
+            vectors = rows.column(3).combine_chunks().flatten().to_numpy().astype(np.float64)
             yield pa.RecordBatch.from_pydict({
                 "shard": rows.column(0)[:1].combine_chunks(),
-                "graph": [SmallWorld.build(_units(vectors).astype(np.float32)).to_bytes()],
                 "node": [rows.column(1).to_pylist()],
                 "copies": [rows.column(2).to_pylist()],
                 "exact": [vectors.tobytes()],
             })
 
 
-def _look_up(least: float, recall: float):
-    """Links between the vectors of one shard and the graph of another, or its own."""
+def _near(mine: np.ndarray, theirs: np.ndarray, least: float, same: bool):
+    """Pairs of rows with a cosine of at least ``least``, for one block of ``mine`` after another.
+
+    Single precision decides wherever its rounding cannot matter, double
+    precision the rest.  In a shard compared with itself (``same``) each pair
+    comes once, and no vector is paired with itself.
+    """
+    width = mine.shape[1]
+    rounding = (width + 4) * float(np.finfo(np.float32).eps)
+    short, others = mine.astype(np.float32), theirs.astype(np.float32)
+    for start in range(0, len(mine), BLOCK):
+        skipped = start if same else 0
+        alike = (short[start : start + BLOCK] @ others[skipped:].T).ravel()
+        at = np.flatnonzero(alike >= least - rounding)
+        close = alike[at] >= least + rounding
+        a, b = np.divmod(at, len(theirs) - skipped)
+        a, b = a + start, b + skipped
+        unsure = np.flatnonzero(~close)
+        for part in np.array_split(unsure, len(unsure) * width // SHARD_NUMBERS + 1):
+            close[part] = np.einsum("ij,ij->i", mine[a[part]], theirs[b[part]]) >= least
+        if same:
+            close &= a < b
+        yield a[close], b[close]
+
+
+def _compare(least: float):
+    """Links between the vectors of two shards, or within one."""
 
     def run(batches):
         for batch in batches:
             for row in range(batch.num_rows):
                 own, other = ({k: batch.column(f"{side}_{k}")[row] for k in ("shard", "node", "copies", "exact")}
                               for side in ("own", "other"))
-                graph = SmallWorld.from_bytes(batch.column("other_graph")[row].as_py())
-                width = graph.vectors.shape[1]
-                mine, theirs = (np.frombuffer(x["exact"].as_py()).reshape(-1, width) for x in (own, other))
-                mine, theirs = _units(mine), _units(theirs)
-                a, b = within(graph, mine.astype(np.float32), least - 1e-4, recall)
+                mine, theirs = (_units(np.frombuffer(x["exact"].as_py()).reshape(len(x["node"]), -1)) for x in (own, other))
                 same = own["shard"].as_py() == other["shard"].as_py()
-                if same:  # a pair may have been found from either end
-                    a, b = np.minimum(a, b), np.maximum(a, b)
-                    a, b = np.divmod(np.unique((a * len(theirs) + b)[a != b]), len(theirs))
-                parts = np.array_split(np.arange(len(a)), len(a) // 100_000 + 1)
-                close = np.concatenate([np.einsum("ij,ij->i", mine[a[p]], theirs[b[p]]) >= least for p in parts])
-                a, b = a[close], b[close] + (0 if same else len(mine))
                 ends = [own] if same else [own, other]
                 node, copies = (np.concatenate([x[k].values.to_numpy() for x in ends]) for k in ("node", "copies"))
+                a, b = (np.concatenate(side) for side in zip(*_near(mine, theirs, least, same)))
+                b = b + (0 if same else len(mine))
                 links = np.bincount(a, copies[b], len(node)) + np.bincount(b, copies[a], len(node))
                 root = local_components(len(node), a, b)
                 linked = links > 0
@@ -75,7 +91,7 @@ def _look_up(least: float, recall: float):
 
 
 def link_vectors(
-    rows: DataFrame, least: float = 0.9, recall: float = 0.98, key: str = "vec_id", vector: str = "embedding"
+    rows: DataFrame, least: float = 0.9, key: str = "vec_id", vector: str = "embedding"
 ) -> DataFrame:
     """Links vectors with a cosine of at least ``least``.
 
@@ -84,8 +100,7 @@ def link_vectors(
     links lead to) and ``kept`` (key = component_id).  Vectors that are null,
     empty, zero, or hold null or non-finite numbers link with nothing;
     vectors of different lengths do not link.  Repeated rows are equal
-    vectors.  Other columns are not read.  ``recall`` is what audits in each
-    shard demand of the search.
+    vectors.  Other columns are not read.
     """
     usable = F.forall(vector, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < F.lit(float("inf")))) & F.exists(
         vector, lambda x: x != 0
@@ -105,16 +120,16 @@ def link_vectors(
     dealt = distinct.join(shards, F.size("vector") == F.col("length")).select(
         (first + F.pmod(F.xxhash64("node"), "shards")).alias("shard"), "node", "copies", "vector"
     )
-    schema = "shard long, graph binary, node array<long>, copies array<long>, exact binary"
-    graphs = stored(
-        dealt.repartition("shard").sortWithinPartitions("shard").mapInArrow(_build, schema), "vector-graphs"
+    schema = "shard long, node array<long>, copies array<long>, exact binary"
+    packed = stored(
+        dealt.repartition("shard").sortWithinPartitions("shard").mapInArrow(_pack, schema), "vector-shards"
     )
-    sides = [graphs.select([F.col(c).alias(f"{side}_{c}") for c in graphs.columns]) for side in ("own", "other")]
+    sides = [packed.select([F.col(c).alias(f"{side}_{c}") for c in packed.columns]) for side in ("own", "other")]
     last = F.col("own_length") * F.lit(PER_LENGTH) + F.col("shards") - 1
-    own = sides[0].drop("own_graph").withColumn("own_length", F.floor(F.col("own_shard") / PER_LENGTH))
+    own = sides[0].withColumn("own_length", F.floor(F.col("own_shard") / PER_LENGTH))
     own = own.join(shards, F.col("own_length") == F.col("length"))
     pairs = own.withColumn("other_shard", F.explode(F.sequence("own_shard", last))).join(sides[1], "other_shard")
-    linked = stored(pairs.mapInArrow(_look_up(least, recall), "node long, links long, root long"), "vector-links")
+    linked = stored(pairs.mapInArrow(_compare(least), "node long, links long, root long"), "vector-links")
     links = linked.groupBy("node").agg(F.sum("links").alias("links"))
     known = (
         distinct.join(links, "node", "left")

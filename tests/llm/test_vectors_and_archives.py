@@ -31,6 +31,24 @@ def test_links_match_brute_force_and_odd_vectors_stand_alone(spark):
     assert vectors.link_vectors(empty).count() == 0
 
 
+def test_no_link_of_a_small_group_is_lost_beside_a_large_one(spark):
+    draw = np.random.default_rng(4)
+
+    def units(*shape):
+        points = draw.normal(size=shape)
+        return points / np.linalg.norm(points, axis=1)[:, None]
+
+    first = units(4000, 64)
+    points = np.vstack([first, first + 0.45 * units(4000, 64), units(1, 64) + 0.25 * units(1500, 64)]).astype(np.float32)
+    unit = points.astype(float) / np.linalg.norm(points.astype(float), axis=1)[:, None]
+    linked = unit @ unit.T >= 0.9
+    np.fill_diagonal(linked, False)
+    rows = spark.createDataFrame([(i, p.tolist()) for i, p in enumerate(points)], "vec_id long, embedding array<float>")
+    found = sorted(vectors.link_vectors(rows).collect(), key=lambda row: row.vec_id)
+    assert [row.n_links for row in found] == linked.sum(1).tolist()
+    assert [row.component_id for row in found] == local_components(len(points), *np.nonzero(linked)).tolist()
+
+
 def test_archived_pages_come_back(spark, tmp_path):
     long = "<p>é" * 100
     pages = [(3, "http://a/ x", long), (1, None, long), (2, "u", "small"), (4, "u", "small"), (5, "u", None), (6, "u\r\nX: y", "")]
