@@ -78,10 +78,12 @@ def _compare(least: float):
                 same = own["shard"].as_py() == other["shard"].as_py()
                 ends = [own] if same else [own, other]
                 node, copies = (np.concatenate([x[k].values.to_numpy() for x in ends]) for k in ("node", "copies"))
-                a, b = (np.concatenate(side) for side in zip(*_near(mine, theirs, least, same)))
-                b = b + (0 if same else len(mine))
-                links = np.bincount(a, copies[b], len(node)) + np.bincount(b, copies[a], len(node))
-                root = local_components(len(node), a, b)
+                links, root = np.zeros(len(node)), np.arange(len(node))
+                for a, b in _near(mine, theirs, least, same):  # a large group has too many pairs to hold
+                    b = b + (0 if same else len(mine))
+                    links += np.bincount(a, copies[b], len(node)) + np.bincount(b, copies[a], len(node))
+                    a, b = root[a], root[b]
+                    root = local_components(len(node), a[a != b], b[a != b])[root]
                 linked = links > 0
                 yield pa.RecordBatch.from_pydict({
                     "node": node[linked], "links": links[linked].astype(np.int64), "root": node[root[linked]],

@@ -1,8 +1,10 @@
 """Embedding links against brute force, and archives against what was written."""
 
+import tracemalloc
 from hashlib import sha256
 
 import numpy as np
+import pyarrow as pa
 
 from farebox.llm import vectors, warc
 from farebox.llm.components import local_components
@@ -49,6 +51,21 @@ def test_no_link_of_a_small_group_is_lost_beside_a_large_one(spark):
     assert [row.component_id for row in found] == local_components(len(points), *np.nonzero(linked)).tolist()
 
 
+def test_memory_does_not_grow_with_the_pairs_of_a_large_group():
+    draw = np.random.default_rng(6)
+    count = 6000
+    points = draw.normal(size=16) + 0.01 * draw.normal(size=(count, 16))
+    shard = {"shard": [0], "node": [list(range(count))], "copies": [[1] * count], "exact": [points.tobytes()]}
+    pair = pa.RecordBatch.from_pydict({f"{side}_{k}": v for side in ("own", "other") for k, v in shard.items()})
+    tracemalloc.start()
+    (found,) = vectors._compare(0.9)([pair])
+    most = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert found.column("links").to_pylist() == [count - 1] * count
+    assert set(found.column("root").to_pylist()) == {0}
+    assert most < 100e6  # 18 million pairs of row numbers take 288 MB
+
+
 def test_archived_pages_come_back(spark, tmp_path):
     long = "<p>é" * 100
     pages = [(3, "http://a/ x", long), (1, None, long), (2, "u", "small"), (4, "u", "small"), (5, "u", None), (6, "u\r\nX: y", "")]
