@@ -1,12 +1,12 @@
 """Similarity join on word shingles: a MinHash forest, then exact comparison.
 
 Each text has MinHash values for several trees.  In a tree, texts that agree
-in the first values of its label share a branch.  The search starts with long
-labels, which few texts share, and shortens them until the pairs found are
-the required part of all that must exist; how many were missed follows from
-the similarity of those seen.  Pairs whose signatures look similar tie texts
-into families, and within a family all pairs are compared exactly by their
-shingles.  A large branch or family is dealt out in pairs of blocks.
+in the first values of its label share a branch.  Labels are as long as they
+can be, so that few texts share one, while a pair just at the threshold still
+meets in some tree with the required probability; more similar pairs meet more
+often.  Pairs whose signatures look similar tie texts into families, and
+within a family all pairs are compared exactly by their shingles.  A large
+branch or family is dealt out in pairs of blocks.
 """
 
 from __future__ import annotations
@@ -124,14 +124,9 @@ def _branches(texts: DataFrame, depth: int) -> DataFrame:
     )
 
 
-def _similar(branches: DataFrame, depth: int, threshold: float) -> DataFrame:
-    """Links that tie together the texts of each branch whose signatures look similar.
-
-    Also gives, per batch, how many of the pairs above the threshold this
-    depth is expected to find (``found``) out of all that exist (``expected``).
-    """
+def _similar(branches: DataFrame, threshold: float) -> DataFrame:
+    """Links that tie together the texts of each branch whose signatures look similar."""
     least = threshold - MARGIN * (threshold * (1 - threshold) / VALUES) ** 0.5
-    schema = "a long, b long, found double, expected double"
 
     def run(batches):
         for group, table in whole_groups(batches, 3):
@@ -140,37 +135,29 @@ def _similar(branches: DataFrame, depth: int, threshold: float) -> DataFrame:
             across = table.column(1).to_numpy() != table.column(2).to_numpy()
             signatures = np.frombuffer(b"".join(table.column(5).to_pylist()), np.uint32).reshape(-1, VALUES)
             after = np.r_[group[1:], len(node)].repeat(np.diff(np.r_[group, len(node)])) - np.arange(len(node))
-            pairs, found, expected = [], 0.0, 0.0
+            pairs = []
             for step in range(1, int(after.max())):
                 a = np.flatnonzero(after > step)
                 a = a[~across[a] | (own[a] != own[a + step])]
                 for part in np.array_split(a, len(a) // 20_000 + 1):
-                    alike = (signatures[part] == signatures[part + step]).mean(axis=1)
-                    close = alike >= least
+                    close = (signatures[part] == signatures[part + step]).mean(axis=1) >= least
                     pairs.append((part[close], part[close] + step))
-                    seen = alike[alike >= threshold]
-                    weight = 1 / (TREES * seen**depth)  # a pair is seen in so many trees on average
-                    found += (weight * (1 - (1 - seen**depth) ** TREES)).sum()
-                    expected += weight.sum()
             a, b = (np.concatenate([pair[i] for pair in pairs] or [np.zeros(0, int)]) for i in (0, 1))
             root = local_components(len(node), a, b)
             tied = np.flatnonzero(root != np.arange(len(node)))
-            yield pa.RecordBatch.from_pydict({
-                "a": pa.array(np.r_[node[tied], 0], pa.int64()), "b": pa.array(np.r_[node[root[tied]], 0], pa.int64()),
-                "found": np.r_[np.zeros(len(tied)), found], "expected": np.r_[np.zeros(len(tied)), expected],
-            })
+            yield pa.RecordBatch.from_pydict({"a": node[tied], "b": node[root[tied]]})
+
+    return branches.mapInArrow(run, "a long, b long")
+
 
-    return branches.mapInArrow(run, schema)
+def _depth(threshold: float, recall: float) -> int:
+    """The most values of a label by which a pair just at the threshold is found with the required probability."""
+    return next((d for d in range(DEPTH, 1, -1) if 1 - (1 - threshold**d) ** TREES >= recall), 1)
 
 
 def _families(texts: DataFrame, threshold: float, recall: float) -> DataFrame:
     """Texts with a possible partner: ``node`` and ``component``."""
-    for depth in range(DEPTH, 0, -1):
-        links = stored(_similar(_branches(texts, depth), depth, threshold), "similar")
-        found, expected = links.agg(F.sum("found"), F.sum("expected")).first()
-        if not expected or found >= recall * expected:
-            break
-    return connected(links.select("a", "b"))
+    return connected(stored(_similar(_branches(texts, _depth(threshold, recall)), threshold), "similar"))
 
 
 def intersections(shingles: np.ndarray, runs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -226,6 +213,7 @@ def join_similar(
     ``text_key`` (a hash of the text).  A text of fewer than five words has
     one shingle; null texts and those without words link with nothing.
     Repeated rows are copies of each other.  Other columns are not read.
+    ``recall`` is the probability with which a pair just at the threshold is found.
     """
     own = docs.select(F.col(key).alias("key"), F.xxhash64(text).alias("text_key"), F.col(text).alias("text"))
     kind = own.schema["key"].dataType.simpleString()

@@ -83,6 +83,17 @@ def test_similar_documents_match_brute_force(spark):
     assert [found[i] for i in range(len(texts))] == links
 
 
+def test_a_large_family_does_not_end_the_search_for_pairs_near_the_threshold(spark):
+    def changed(text, at):
+        return " ".join("changed" if i == at else word for i, word in enumerate(text.split()))
+
+    pairs = [words(50, 1000 + i) for i in range(2000)]  # one word in 50 differs: a similarity of 41 / 51
+    texts = pairs + [changed(text, 25) for text in pairs] + [changed(BASE, i % 200) + f" {i}" for i in range(600)]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {row.doc_id: row.n_links for row in jaccard.join_similar(rows).collect()}
+    assert sum(found[i] == 1 for i in range(2000)) >= 0.999 * 2000
+
+
 def test_pieces_and_counts_match_the_library(docs, none):
     from sentencepiece import SentencePieceProcessor
 
