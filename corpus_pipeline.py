@@ -30,8 +30,8 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents repeated or left out so that sources reach their target weights."""
-    return mixing.repeat_documents(mixing.mix_sources(docs)).withColumn("n_chars", F.length("text").cast("long"))
+    """Whole documents repeated or left out so that sources reach their target weights."""
+    return mixing.repeat_documents(mixing.mix_sources(docs, whole_documents=True)).withColumn("n_chars", F.length("text").cast("long"))
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

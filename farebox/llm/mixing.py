@@ -4,7 +4,8 @@ Every source gets a share of all words by its weight, but no more than a
 number of epochs of what it has; what is cut off goes to the others by
 weight until none is above its cap.  Documents are then repeated whole, as
 often as their source's target allows, and once more for a seeded part of
-them, with a fraction of a repetition at the edge of that part.
+them, with a fraction of a repetition at the edge of that part.  Where the
+texts themselves are needed, whole documents are taken at the edge as well.
 """
 
 from __future__ import annotations
@@ -49,6 +50,7 @@ def mix_sources(
     key: str = "doc_id",
     text: str = "text",
     source: str = "source",
+    whole_documents: bool = False,
 ) -> DataFrame:
     """Adds to every document how many of its words the mix takes.
 
@@ -60,8 +62,12 @@ def mix_sources(
     key and seed alone; rows with the same key are treated alike.  Sources
     without words have a target of 0.  Columns of ``docs`` with the added
     names are replaced.
+
+    With ``whole_documents`` no document is taken in part: those at the edge
+    follow in a finer seeded order, by key and text, while they fit.  A source
+    then falls short of its target by less than its next document.
     """
-    size = F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("long")
+    size = _size(F.col(text))
     part = F.pmod(F.xxhash64(F.col(key), F.lit(seed)), F.lit(SLICES))
     slices = stored(
         docs.select(F.col(source).alias("mix_source"), size.alias("words"), part.alias("slice"))
@@ -70,13 +76,22 @@ def mix_sources(
         "mix-slices",
     )
     plan = _plan(slices, weights, epochs)
+    if whole_documents:
+        texts = docs.select(
+            F.col(source).alias("own_source"), F.col(key).alias("key"), F.col(text).alias("text"), part.alias("slice")
+        )
+        plan = _with_last(plan, texts, seed)
     own = [name for name in docs.columns if name not in ("size", "source_size", "target", "taken")]
     doc = F.struct(*own) if own else F.struct(F.lit(1))
     sized = docs.select(
-        doc.alias("doc"), F.col(source).alias("own_source"), size.alias("size"), part.alias("slice")
+        doc.alias("doc"), F.col(source).alias("own_source"), size.alias("size"), part.alias("slice"),
+        *([_order(F.col(key), F.col(text), seed).alias("order")] if whole_documents else []),
     )
+    at_edge = F.round(F.col("size") * F.col("edge_share"))
+    if whole_documents:
+        at_edge = F.when(F.col("order") <= F.col("last"), F.col("size"))
     extra = F.when(F.col("slice") < F.col("edge"), F.col("size")).when(
-        F.col("slice") == F.col("edge"), F.round(F.col("size") * F.col("edge_share"))
+        F.col("slice") == F.col("edge"), at_edge
     )
     taken = F.col("size") * F.col("whole") + F.coalesce(extra, F.lit(0))
     return sized.join(plan, F.col("own_source").eqNullSafe(F.col("mix_source"))).select(
@@ -84,6 +99,14 @@ def mix_sources(
     )
 
 
+def _size(text: Column) -> Column:
+    return F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("long")
+
+
+def _order(key: Column, text: Column, seed: int) -> Column:
+    return F.xxhash64(F.lit(seed), key, text)
+
+
 def _plan(slices: DataFrame, weights: Sequence[float], epochs: float) -> DataFrame:
     """Per source: its target, whole repetitions, and the slice where the extra one ends."""
     spark = slices.sparkSession
@@ -109,13 +132,28 @@ def _plan(slices: DataFrame, weights: Sequence[float], epochs: float) -> DataFra
         slices.withColumn("before", before)
         .join(planned.withColumnRenamed("mix_source", "name"), F.col("mix_source").eqNullSafe(F.col("name")))
         .where("before <= extra and extra < before + words")
-        .select("name", F.col("slice").alias("edge"), ((F.col("extra") - F.col("before")) / F.col("words")).alias("edge_share"))
+        .withColumn("edge_words", F.col("extra") - F.col("before"))
+        .select("name", F.col("slice").alias("edge"), "edge_words", (F.col("edge_words") / F.col("words")).alias("edge_share"))
     )
     plan = planned.join(edges, F.col("mix_source").eqNullSafe(F.col("name")), "left").drop("name", "extra")
     plan = stored(plan, "mix-plan")
     return F.broadcast(plan) if len(rows) <= MOST_BROADCAST else plan
 
 
+def _with_last(plan: DataFrame, docs: DataFrame, seed: int) -> DataFrame:
+    """Adds to each source the ``last`` document of its edge slice, in seeded order, that still fits its target."""
+    edge = docs.join(plan, F.col("own_source").eqNullSafe(F.col("mix_source")) & (F.col("slice") == F.col("edge")))
+    order = _order(F.col("key"), F.col("text"), seed).alias("order")
+    words = edge.groupBy("own_source", "edge_words", order).agg(F.sum(_size(F.col("text"))).alias("words"))
+    # One slice of each source; words are whole numbers, targets may be off by rounding.
+    upto = F.sum("words").over(Window.partitionBy("own_source").orderBy("order"))
+    fits = words.withColumn("upto", upto).where("upto <= edge_words + 1e-3")
+    last = fits.groupBy("own_source").agg(F.max("order").alias("last"))
+    plan = plan.join(last, F.col("mix_source").eqNullSafe(F.col("own_source")), "left").drop("own_source")
+    plan = stored(plan, "mix-plan")
+    return F.broadcast(plan) if plan.count() <= MOST_BROADCAST else plan
+
+
 def repeat_documents(mixed: DataFrame, text: str = "text") -> DataFrame:
     """Writes out a mix: each document as often as it was taken, the last time perhaps in part.
 

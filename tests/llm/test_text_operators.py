@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from farebox.llm import exact_dedup, jaccard, line_dedup, mixing, pieces, quality, token_counts, token_files
 from farebox.llm.range_coder import BLOCK, LAST_ID, decode_blocks, encode_blocks
 from farebox.session import folder_uri
@@ -153,6 +154,19 @@ def test_water_filling_and_mix(docs, none):
     assert mixing.mix_sources(none).count() == 0
 
 
+def test_the_corpus_mix_cuts_no_document(spark):
+    texts = {i: words(20 + i % 30, i) for i in range(6000)}
+    rows = [(i, text, "large" if i % 20 else "small") for i, text in texts.items()]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    mixed = corpus_pipeline.mix(spark, docs, "").collect()
+    assert all(row.text == texts[row.doc_id] for row in mixed)
+    size = {name: sum(len(text.split()) for _, text, source in rows if source == name) for name in ("large", "small")}
+    targets = dict(zip(size, mixing.fill_targets(list(size.values()), [1.0, 2.0])))
+    assert targets["large"] < size["large"]
+    for name, target in targets.items():
+        assert 0 <= target - sum(len(row.text.split()) for row in mixed if row.source == name) < 50
+
+
 def test_shared_lines(spark, docs, none):
     rows = [(i, f"own {i}\n shared \n\nfew", f"site{i % 12}") for i in range(24)] + [(99, None, None), (100, "shared", None)]
     rows = [(i, text.replace("few", "few" if i < 3 else "") if text else text, site) for i, text, site in rows]
