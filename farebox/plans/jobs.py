@@ -24,7 +24,7 @@ from farebox.schemas import MARTS
 from farebox.session import scratch_root
 from farebox.sources.curated import read_marts, write_curated
 from farebox.sources.raw import conform_raw
-from farebox.sources.staging import month_folder, read_staging, write_staging
+from farebox.sources.staging import read_staging, write_staging
 
 
 @dataclass(frozen=True)
@@ -76,9 +76,8 @@ def raw_to_staging(
     twice.
     """
     staged = stage_trips(raw, rules)
-    write_staging(staged, staging_root, source_month)
     spark = raw.sparkSession
-    s = _staged_figures(spark, month_folder(staging_root, source_month), staged.schema)
+    s = _staged_figures(spark, write_staging(staged, staging_root, source_month), staged.schema)
     initial, final = raw.count(), int(s["total_trips"])
     removed = initial - final
     rate = None

@@ -20,7 +20,7 @@ from farebox.sources.catalog import ExternalTable
 from farebox.sources.catalog import register_external_tables as register
 from farebox.sources.export import export_csv, export_summary
 from farebox.sources.raw import land_raw_month as land
-from farebox.sources.staging import read_staging
+from farebox.sources.staging import month_folders, read_staging
 
 RAW_DATASET = "nyc_taxi"
 
@@ -61,7 +61,8 @@ def register_external_tables(spark: SparkSession, data_dir: str) -> DataFrame:
         # Month folders are two-digit text ("02"), as landing reports them.
         ExternalTable("raw_trips", layers["raw"], ("dataset", "year", "month"), (("month", T.StringType()),), 3),
         ExternalTable(
-            "staging_trips", layers["staging"], ("source_month", "pickup_date", "time_of_day_category"), written_at=1
+            "staging_trips", layers["staging"], ("source_month", "pickup_date", "time_of_day_category"),
+            folders=tuple(month_folders(spark, layers["staging"])),
         ),
     ] + [ExternalTable(spec.name, f"{layers['curated']}/{spec.name}", spec.partitions) for spec in MARTS]
     database = "farebox_lake_" + workspace(spark, data_dir).database.rsplit("_", 1)[-1]

@@ -24,6 +24,7 @@ from farebox.operators.clean import rejects_by_rule, with_reject_reason
 from farebox.plans.workspace import table_path, workspace
 from farebox.session import new_run_folder
 from farebox.sources.raw import read_raw
+from farebox.sources.staging import month_folders
 
 DATASET_NAME = "NYC Yellow Taxi - February 2024"
 # The moment freshness is judged at when no other time is given.
@@ -77,7 +78,7 @@ def staging_file_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     ws = workspace(spark, data_dir)
     ws.staging_report()
-    stored = spark.read.option("basePath", ws.staging_root).parquet(ws.staging_root)
+    stored = spark.read.option("basePath", ws.staging_root).parquet(*month_folders(spark, ws.staging_root))
     return profile.file_profile(stored, ["source_month", "pickup_date", "time_of_day_category"])
 
 

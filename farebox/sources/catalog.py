@@ -33,13 +33,15 @@ _WIDER = {
 class ExternalTable:
     """A lake folder to register: its folder (partition) columns, any of their
     types to declare instead of inferring them from folder names, and how many
-    folder levels down the files of one folder all have one schema."""
+    folder levels down the files of one folder all have one schema.  Where only
+    some of the folders below ``path`` count, ``folders`` lists them."""
 
     name: str
     path: str
     partitions: tuple[str, ...] = ()
     partition_types: tuple[tuple[str, T.DataType], ...] = ()
     written_at: int = 0
+    folders: tuple[str, ...] = ()
 
 
 def _wider(a: T.DataType, b: T.DataType) -> T.DataType:
@@ -65,8 +67,19 @@ def merge_schemas(schemas: Sequence[T.StructType]) -> T.StructType:
 def schemas_by_folder(spark: SparkSession, table: ExternalTable) -> dict[str, T.StructType]:
     """The schema of each folder that was written as one, from one of its files."""
     reader = spark.read.option("basePath", table.path)
-    found = {folder: a_data_file(spark, folder) for folder in subfolders(spark, table.path, table.written_at)}
-    return {folder: reader.parquet(file).schema for folder, file in found.items() if file}
+    folders = table.folders or subfolders(spark, table.path, table.written_at)
+    found = {folder: a_data_file(spark, folder) for folder in folders}
+    schemas = {folder: reader.parquet(file).schema for folder, file in found.items() if file}
+    # What the folder's own path says is a column only if it is declared as one.
+    return {
+        folder: T.StructType([f for f in schema.fields if f.name in table.partitions or f.name not in _values(folder)])
+        for folder, schema in schemas.items()
+    }
+
+
+def _values(folder: str) -> dict[str, str]:
+    """What a path says of the rows below it, by folder column."""
+    return {name: unquote(value) for name, _, value in (part.partition("=") for part in folder.split("/")) if value}
 
 
 def _quoted(text: str) -> str:
@@ -75,12 +88,12 @@ def _quoted(text: str) -> str:
 
 def _select(folder: str, own: T.StructType, columns: T.StructType, partitions: Sequence[str]) -> str:
     """SQL for one folder's rows under the columns and types of all."""
-    values = dict(part.split("=", 1) for part in folder.split("/") if "=" in part)
+    values = _values(folder)
     own_names = {f.name.lower(): f.name for f in own.fields}
     picked = []
     for f in columns.fields:
-        if f.name in partitions:
-            source = _quoted(unquote(values[f.name]))
+        if f.name in partitions and f.name in values:
+            source = _quoted(values[f.name])
         else:
             source = f"`{own_names[f.name.lower()]}`" if f.name.lower() in own_names else "NULL"
         picked.append(f"CAST({source} AS {f.dataType.simpleString()}) AS `{f.name}`")
@@ -108,11 +121,10 @@ def _register(spark: SparkSession, name: str, table: ExternalTable) -> None:
     columns = T.StructType(data + [T.StructField(p, types[p]) for p in table.partitions if p in types])
     _drop_definition(spark, name)
     stored = {f.name.lower(): f.dataType for f in data}
-    if any(stored.get(f.name.lower(), f.dataType) != f.dataType for own in schemas.values() for f in own.fields):
+    drifted = any(stored.get(f.name.lower(), f.dataType) != f.dataType for own in schemas.values() for f in own.fields)
+    if schemas and (table.folders or drifted):
         # Spark reads no integer file as double, so each folder is read as it is
         # and cast.  A filter on folder columns still leaves the others unread.
-        if table.written_at < len(table.partitions):
-            raise ValueError(f"{table.path}: columns changed type between folders that do not name every partition")
         parts = [_select(folder, own, columns, table.partitions) for folder, own in schemas.items()]
         spark.sql(f"CREATE VIEW {name} AS {' UNION ALL '.join(parts)}")
         return

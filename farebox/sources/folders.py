@@ -1,4 +1,4 @@
-"""Listing and moving folders of a lake through the Hadoop file system of their path."""
+"""Listing folders of a lake through the Hadoop file system of their path."""
 
 from __future__ import annotations
 
@@ -38,11 +38,3 @@ def a_data_file(spark: SparkSession, folder: str) -> str | None:
             return found
     return None
 
-
-def move(spark: SparkSession, source: str, target: str) -> None:
-    """Renames a folder, making the target's parent if need be."""
-    fs, old = file_system(spark, source)
-    new = file_system(spark, target)[1]
-    fs.mkdirs(new.getParent())
-    if not fs.rename(old, new):
-        raise OSError(f"cannot move {source} to {target}")

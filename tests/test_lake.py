@@ -8,6 +8,7 @@ from farebox.operators import reports
 from farebox.plans.workspace import workspace
 from farebox.sources.export import export_csv
 from farebox.sources.raw import land_raw_month
+from farebox.sources.staging import read_staging
 
 
 def test_landing_replaces_only_its_month(spark, sf001, scratch):
@@ -98,8 +99,9 @@ def test_every_registered_table_returns_every_stored_row(spark, sf001):
     assert raw.where("month = '03' and cbd_congestion_fee is not null").count() > 0
     layers = workspace(spark, sf001).two_months()
     for name in {r["table_name"] for r in listing} - {"raw_trips"}:
-        folder = layers["staging"] if name == "staging_trips" else f"{layers['curated']}/{name}"
-        assert len(spark.table(f"{database}.{name}").collect()) == spark.read.parquet(folder).count()
+        staging = read_staging(spark, layers["staging"])
+        rows = staging if name == "staging_trips" else spark.read.parquet(f"{layers['curated']}/{name}")
+        assert len(spark.table(f"{database}.{name}").collect()) == rows.count()
 
 
 def test_registering_again_shows_a_month_that_landed_since(spark, sf001, scratch):

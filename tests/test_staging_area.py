@@ -9,7 +9,7 @@ from farebox.operators.marts import build_marts
 from farebox.plans.jobs import raw_to_staging, stage_trips, staging_to_marts
 from farebox.plans.lake import stage_months
 from farebox.sources.curated import read_marts
-from farebox.sources.staging import month_folder, read_staging
+from farebox.sources.staging import month_folders, read_staging, write_month
 from farebox.schemas import STAGING_PARTITIONS
 from tests.trips_fixtures import trip, trips_df
 
@@ -37,11 +37,11 @@ def test_rerun_after_partial_output_equals_one_clean_run(spark, sf001, scratch):
     raw = spark.read.parquet(f"{sf001}/trips_raw.parquet")
     clean_root, rerun_root = f"{scratch}/clean", f"{scratch}/rerun"
     raw_to_staging(raw, clean_root, "2024-02")
-    # A stopped run: some part files already in place, others uncommitted.
+    # A stopped run: some part files in place but not published, others uncommitted.
     partial = stage_trips(raw).where(F.col("VendorID") == 2)
-    partial.write.partitionBy(*STAGING_PARTITIONS).parquet(month_folder(rerun_root, "2024-02"))
-    partial.write.partitionBy(*STAGING_PARTITIONS).parquet(f"{month_folder(rerun_root, '2024-02')}/_temporary/0")
+    folder = write_month(partial, rerun_root, "2024-02")
     raw_to_staging(raw, rerun_root, "2024-02")
+    partial.write.partitionBy(*STAGING_PARTITIONS).parquet(f"{rerun_root}/{folder}/_temporary/0")
     raw_to_staging(raw, rerun_root, "2024-02")
     assert _multiset(read_staging(spark, rerun_root)) == _multiset(read_staging(spark, clean_root))
 
@@ -102,7 +102,7 @@ def test_mixed_layout_falls_back_to_a_recursive_read(spark, scratch):
     raw_to_staging(trips_df(spark, [trip(), trip(payment_type=2)]), root, "2024-02")
     # A stray file written straight into the month folder breaks folder discovery.
     stray = stage_trips(trips_df(spark, [trip(payment_type=3)])).drop(*STAGING_PARTITIONS)
-    stray.write.parquet(f"{month_folder(root, '2024-02')}/loose")
+    stray.write.parquet(f"{month_folders(spark, root)[0]}/loose")
     staged = read_staging(spark, root)
     rows = staged.select("source_month", "pickup_date", "time_of_day_category", "payment_method").collect()
     assert sorted(r["payment_method"] for r in rows) == ["Cash", "Credit Card", "No Charge"]
@@ -176,4 +176,24 @@ def test_columns_come_from_one_file_per_month(spark, sf001, scratch, monkeypatch
     read, real = [], DataFrameReader.parquet
     monkeypatch.setattr(DataFrameReader, "parquet", lambda self, *paths, **o: read.append(paths) or real(self, *paths, **o))
     read_staging(spark, root)
-    assert [len(paths) for paths in read] == [2, 1] and read[1] == (root,)
+    assert [len(paths) for paths in read] == [2, 2] and list(read[1]) == month_folders(spark, root)
+
+
+def test_an_area_that_never_published_is_read_as_it_is(spark, scratch):
+    staged = stage_trips(trips_df(spark, [trip(), trip(payment_type=2)]))
+    staged.write.partitionBy(*STAGING_PARTITIONS).parquet(f"{scratch}/source_month=2024-02")
+    assert {r["source_month"] for r in read_staging(spark, scratch).collect()} == {"2024-02"}
+
+
+def test_of_two_jobs_that_publish_at_once_the_second_fails(spark, scratch):
+    import pytest
+
+    from farebox.sources.published import PublishedMeanwhile, publish, publish_change, published
+
+    start = published(spark, scratch)
+    first = publish(spark, scratch, {"a": "one"}, start)
+    with pytest.raises(PublishedMeanwhile):
+        publish(spark, scratch, {"a": "two"}, start)
+    assert published(spark, scratch) == first == published(spark, scratch, 1)
+    assert publish_change(spark, scratch, {"b": "three"}).folders == {"a": "one", "b": "three"}
+    assert [name for name in os.listdir(f"{scratch}/_published") if name.endswith("json")] == ["00000001.json", "00000002.json"]
