@@ -131,25 +131,28 @@ def hourly_patterns(staging: DataFrame) -> DataFrame:
     return _finish_hourly(_aggregate(staging, HOURLY.grain, HOURLY_MEASURES))
 
 
-def payment_medians(staging: DataFrame) -> DataFrame:
-    """Lower medians of charge and tip per payment method and day type.
+def amount_counts(staging: DataFrame) -> DataFrame:
+    """Trips per payment method, day type, kind of amount (fare or tip) and amount.
 
-    Trips are first counted per group and amount, so a group that holds a
-    third of all trips reaches the shuffle as one row per amount and task.
-    Amounts are in cents and bounded by the cleaning rules, which also bounds
-    the rows of a group that the running count goes over.
+    A group that holds a third of all trips reaches the shuffle as one row per
+    amount and task.  Amounts are in cents and bounded by the cleaning rules.
     """
     grain = list(PAYMENT.grain)
     amounts = F.array(
         F.struct(F.lit("fare").alias("kind"), F.col("total_amount").alias("amount")),
         F.struct(F.lit("tip").alias("kind"), F.col("tip_amount").alias("amount")),
     )
-    counts = (
+    return (
         staging.select(*grain, F.inline(amounts))
         .where(F.col("amount").isNotNull())
         .groupBy(*grain, "kind", "amount")
         .agg(_rows().alias("trips"))
     )
+
+
+def payment_medians(counts: DataFrame) -> DataFrame:
+    """Lower medians of charge and tip per payment method and day type, from counts per amount."""
+    grain = list(PAYMENT.grain)
     group = Window.partitionBy(*grain, "kind")
     ranked = counts.withColumns({
         "last_rank": F.sum("trips").over(group.orderBy("amount")),
@@ -163,8 +166,11 @@ def payment_medians(staging: DataFrame) -> DataFrame:
 
 
 def payment_analysis(staging: DataFrame) -> DataFrame:
-    agg = _aggregate(staging, PAYMENT.grain, PAYMENT_MEASURES)
-    medians = payment_medians(staging).withColumnsRenamed({key: f"median_{key}" for key in PAYMENT.grain})
+    return _finish_payment(_aggregate(staging, PAYMENT.grain, PAYMENT_MEASURES), amount_counts(staging))
+
+
+def _finish_payment(agg: DataFrame, counts: DataFrame) -> DataFrame:
+    medians = payment_medians(counts).withColumnsRenamed({key: f"median_{key}" for key in PAYMENT.grain})
     same = [F.col(key).eqNullSafe(F.col(f"median_{key}")) for key in PAYMENT.grain]
     tip_share = percent("avg_tip", F.col("avg_fare") - F.col("avg_tip"))
     return (
@@ -224,6 +230,73 @@ def marts_from_groups(groups: DataFrame) -> dict[str, DataFrame]:
     return out
 
 
+# Averaged columns, by the name that their sum and count have in a month's share.
+AVERAGED = {
+    "fare": "total_amount", "distance": "trip_distance", "duration": "trip_duration_minutes",
+    "speed": "average_speed_mph", "fare_per_mile": "fare_per_mile", "tip": "tip_amount",
+}
+ADDED = ("trips", "credit_card_trips", "cash_trips", "total_passengers", "anomaly_trips")
+SHARED = (*SHARED_PASS, (PAYMENT, PAYMENT_MEASURES, None))
+
+
+def month_share(staged: DataFrame) -> DataFrame:
+    """What some trips contribute to the groups of all five marts, in a form that adds up.
+
+    Sums, counts, extremes and squared distances from the mean instead of
+    means and deviations.  One pass over the trips; as many rows as the marts have.
+    """
+    keys = list(dict.fromkeys(key for spec, _, _ in SHARED for key in spec.grain))
+    measures = {name: measure for name, measure in _measures().items() if name in (*ADDED, "max_fare", "min_fare")}
+    for name, column in AVERAGED.items():
+        measures |= {f"{name}_sum": F.sum(column), f"{name}_count": F.count(column)}
+    measures["fare_squares"] = F.var_pop("total_amount") * F.count("total_amount")
+    mart = F.lit(None)
+    for spec, _, _ in SHARED:
+        mart = F.when(F.grouping_id() == _set_id(keys, spec.grain), spec.name).otherwise(mart)
+    return _banded(staged).groupingSets([list(spec.grain) for spec, _, _ in SHARED], *keys).agg(
+        mart.alias("mart"), *[measure.alias(name) for name, measure in measures.items()]
+    )
+
+
+def _squares_of_all(parts: Column) -> Column:
+    """Squared distances from the common mean, from those of parts (count, sum, squares) from their own."""
+
+    def join(known: Column, part: Column) -> Column:
+        count = known["n"] + part["n"]
+        off = part["total"] / part["n"] - known["total"] / F.greatest(known["n"], F.lit(1))
+        between = off * off * known["n"] * part["n"] / count
+        return F.struct(
+            count.alias("n"), (known["total"] + part["total"]).alias("total"),
+            (known["squares"] + part["squares"] + between).alias("squares"),
+        )
+
+    start = F.struct(F.lit(0).cast("bigint").alias("n"), F.lit(0.0).alias("total"), F.lit(0.0).alias("squares"))
+    return F.aggregate(F.filter(parts, lambda part: part["n"] > 0), start, join)["squares"]
+
+
+def marts_from_shares(shares: DataFrame, counts: DataFrame) -> Marts:
+    """The five marts from the shares and amount counts of any number of months."""
+    keys = list(dict.fromkeys(key for spec, _, _ in SHARED for key in spec.grain))
+    sums = [name for name in shares.columns if name in ADDED or name.endswith(("_sum", "_count"))]
+    part = F.struct(F.col("fare_count").alias("n"), F.col("fare_sum").alias("total"), F.col("fare_squares").alias("squares"))
+    whole = shares.groupBy("mart", *keys).agg(
+        *[F.sum(name).alias(name) for name in sums],
+        F.max("max_fare").alias("max_fare"), F.min("min_fare").alias("min_fare"),
+        _squares_of_all(F.collect_list(part)).alias("squares"),  # one part for each month
+    )
+    whole = whole.withColumns({f"avg_{name}": ratio(f"{name}_sum", f"{name}_count") for name in AVERAGED}).withColumns({
+        "revenue": F.col("fare_sum"),
+        "fare_stddev": F.when(F.col("fare_count") > 1, F.sqrt(F.col("squares") / (F.col("fare_count") - 1))),
+    })
+    counts = counts.groupBy(*PAYMENT.grain, "kind", "amount").agg(F.sum("trips").alias("trips"))
+    out = {}
+    for spec, measures, finish in SHARED:
+        rows = whole.where(F.col("mart") == spec.name)
+        rows = rows.select(*spec.grain, *[F.col(measure).alias(column) for column, measure in measures])
+        out[spec.name] = finish(rows) if finish else _finish_payment(rows, counts)
+    return Marts(**out)
+
+
 def build_marts(staging: DataFrame) -> Marts:
     """The five marts, each as its own aggregation over the trips."""
     return Marts(

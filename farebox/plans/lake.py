@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from farebox.operators import checks, reports
+from farebox.operators.marts import Marts
 from farebox.plans.jobs import raw_to_staging as stage_month
 from farebox.plans.trips import DATASET_NAME
 from farebox.plans.workspace import FIRST_MONTH, NEXT_MONTH, table_path, workspace
@@ -84,16 +85,20 @@ def typed_load_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     ).parquet(ws.rejects_path)
 
 
-def export_report_csv(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Export five reports as single ordered CSV files; one row per export."""
-    m = workspace(spark, data_dir).marts()
-    exports = {
+def exported_reports(m: Marts) -> dict[str, DataFrame]:
+    """The reports that are exported for download, by name."""
+    return {
         "daily_volume_bands": reports.daily_volume_bands(m.daily_summary).drop("metric_category"),
         "rush_hour_profile": reports.rush_hour_profile(m.hourly_patterns).drop("metric_category"),
         "payment_totals": reports.payment_totals(m.payment_analysis).drop("metric_category"),
         "executive_summary": reports.executive_summary(m.daily_summary, m.hourly_patterns, DATASET_NAME),
         "trip_reconciliation": checks.trip_reconciliation(m),
     }
+
+
+def export_report_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export five reports as single ordered CSV files; one row per export."""
+    exports = exported_reports(workspace(spark, data_dir).marts())
     root = f"{workspace(spark, data_dir).root}/exports"
     out = None
     for name, report in exports.items():

@@ -23,7 +23,7 @@ from farebox.sources.curated import read_curated, read_marts
 from farebox.sources.raw import DEFAULT_DATASET as RAW_DATASET
 from farebox.sources.raw import land_raw_month, read_raw
 from farebox.sources.staging import read_staging
-from farebox.sources.warehouse import create_database, load_typed_tables, read_typed_as_double
+from farebox.sources.warehouse import create_database, read_typed_as_double, register_typed, write_typed
 
 # Source months of the two delivered raw files.
 FIRST_MONTH = "2024-02"
@@ -114,17 +114,13 @@ class TripWorkspace:
             for spec in MARTS
         }
 
-    @property
-    def rejects_path(self) -> str:
-        return f"{self.root}/typed_rejects"
-
     def typed_tables(self) -> dict[str, str]:
         with self._lock:
             if self._typed_tables is None:
                 create_database(self.spark, self.database, f"{self.root}/warehouse")
-                self._typed_tables = load_typed_tables(
-                    self.spark, self.marts_with_files(), self.database, self.rejects_path
-                )
+                folder, self.rejects_path = self._new_root("typed"), self._new_root("typed_rejects")
+                write_typed(self.marts_with_files(), folder, self.rejects_path)
+                self._typed_tables = register_typed(self.spark, self.database, folder)
             return self._typed_tables
 
     def typed_marts(self) -> Marts:

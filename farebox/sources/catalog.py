@@ -104,7 +104,7 @@ def _ddl(schema: T.StructType) -> str:
     return ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
 
 
-def _drop_definition(spark: SparkSession, name: str) -> None:
+def drop_definition(spark: SparkSession, name: str) -> None:
     """Removes a table or view from the catalog; the files of an external table stay."""
     if spark.catalog.tableExists(name):
         kind = "VIEW" if spark.catalog.getTable(name).tableType == "VIEW" else "TABLE"
@@ -119,7 +119,7 @@ def _register(spark: SparkSession, name: str, table: ExternalTable) -> None:
     data = [f for f in merged.fields if f.name not in table.partitions]
     # Partition columns follow the folder order, as PARTITIONED BY lists them.
     columns = T.StructType(data + [T.StructField(p, types[p]) for p in table.partitions if p in types])
-    _drop_definition(spark, name)
+    drop_definition(spark, name)
     stored = {f.name.lower(): f.dataType for f in data}
     drifted = any(stored.get(f.name.lower(), f.dataType) != f.dataType for own in schemas.values() for f in own.fields)
     if schemas and (table.folders or drifted):

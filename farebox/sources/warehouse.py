@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,48 +11,43 @@ from pyspark.sql import types as T
 
 from farebox.operators.typed import typed_rejects, typed_rows
 from farebox.schemas import MARTS, TYPED_MARTS
+from farebox.sources.catalog import drop_definition
 
 
 def create_database(spark: SparkSession, database: str, location: str) -> None:
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION '{location}'")
 
 
-def load_typed_tables(
-    spark: SparkSession,
-    marts_with_files: dict[str, DataFrame],
-    database: str,
-    rejects_path: str,
-) -> dict[str, str]:
-    """Create or replace the five typed tables and write their rejects.
+def write_typed(marts_with_files: dict[str, DataFrame], folder: str, rejects_folder: str) -> None:
+    """Writes the typed form of each mart below ``folder``, and the values that broke a rule.
 
     ``marts_with_files`` maps mart name to the stored mart with a
     ``source_file`` column.  Rows are sorted on the grain within each file so
-    the Parquet min/max statistics skip blocks on key filters; statistics for
-    the optimizer are gathered after each load.  Returns mart name -> table.
+    the Parquet min/max statistics skip blocks on key filters.  Both folders must be new.
     """
 
-    def load(spec) -> tuple[str, str]:
-        mart = marts_with_files[spec.name]
-        table = f"`{database}`.`{spec.name}`"
-        (
-            typed_rows(mart, TYPED_MARTS[spec.name])
-            .sortWithinPartitions(*spec.grain)
-            .write.mode("overwrite")
-            .format("parquet")
-            .saveAsTable(table)
-        )
-        spark.sql(f"ANALYZE TABLE {table} COMPUTE STATISTICS FOR ALL COLUMNS")
-        return spec.name, table
+    def write(spec) -> None:
+        rows = typed_rows(marts_with_files[spec.name], TYPED_MARTS[spec.name])
+        rows.sortWithinPartitions(*spec.grain).write.parquet(f"{folder}/{spec.name}")
 
     # The five loads are independent jobs on small inputs; submitting them
     # together keeps the executors busy instead of idling between jobs.
     with ThreadPoolExecutor(max_workers=len(MARTS)) as pool:
-        tables = dict(pool.map(load, MARTS))
-    rejects = None
-    for spec in MARTS:
-        part = typed_rejects(marts_with_files[spec.name], TYPED_MARTS[spec.name], spec.name)
-        rejects = part if rejects is None else rejects.unionByName(part)
-    rejects.write.mode("overwrite").parquet(rejects_path)
+        list(pool.map(write, MARTS))
+    rejects = [typed_rejects(marts_with_files[spec.name], TYPED_MARTS[spec.name], spec.name) for spec in MARTS]
+    reduce(DataFrame.unionByName, rejects).write.parquet(rejects_folder)
+
+
+def register_typed(spark: SparkSession, database: str, folder: str) -> dict[str, str]:
+    """Points the five typed tables of a database at a folder that :func:`write_typed` wrote.
+
+    Gathers statistics for the optimizer.  Returns mart name -> table.
+    """
+    tables = {spec.name: f"`{database}`.`{spec.name}`" for spec in MARTS}
+    for name, table in tables.items():
+        drop_definition(spark, table)
+        spark.sql(f"CREATE TABLE {table} USING parquet LOCATION '{folder}/{name}'")
+        spark.sql(f"ANALYZE TABLE {table} COMPUTE STATISTICS FOR ALL COLUMNS")
     return tables
 
 

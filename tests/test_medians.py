@@ -1,6 +1,6 @@
 """Medians of the payment mart, worked out by hand."""
 
-from farebox.operators.marts import payment_medians
+from farebox.operators.marts import amount_counts, payment_medians
 
 
 def test_lower_medians_of_even_odd_tied_and_missing_amounts(spark):
@@ -14,5 +14,5 @@ def test_lower_medians_of_even_odd_tied_and_missing_amounts(spark):
     staged = spark.createDataFrame(
         rows, "payment_method string, day_type string, total_amount double, tip_amount double"
     )
-    found = {row.payment_method: (row.median_fare, row.median_tip) for row in payment_medians(staged).collect()}
+    found = {row.payment_method: (row.median_fare, row.median_tip) for row in payment_medians(amount_counts(staged)).collect()}
     assert found == {"even": (2.0, 2.0), "odd": (7.0, 0.1), "tied": (5.0, 0.0), "missing": (None, 2.0)}
