@@ -20,13 +20,15 @@ def _weighted_mean(value: str, weight: str = "trip_count"):
 
 
 def kpi_summary(daily: DataFrame) -> DataFrame:
-    """Headline figures in one row: trips, revenue, mean charge, days covered and date range."""
-    has_rows = F.count(F.lit(1)) > 0
+    """Headline figures in one row: trips, revenue, mean charge, days covered and date range.
+
+    An empty mart covers 0 days and has no other figures.
+    """
     return daily.agg(
-        F.coalesce(F.sum("total_trips"), F.lit(0)).cast("bigint").alias("total_trips"),
+        F.sum("total_trips").cast("bigint").alias("total_trips"),
         F.sum("total_revenue").alias("total_revenue"),
         F.avg("avg_fare").alias("avg_fare"),
-        F.when(has_rows, F.count_distinct("pickup_date")).alias("days_analyzed"),
+        F.count_distinct("pickup_date").alias("days_analyzed"),
         F.max("pickup_date").alias("latest_date"),
         F.min("pickup_date").alias("earliest_date"),
     )

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from farebox.operators import checks, reports
+from farebox.operators.drift import feed_drift as drift
 from farebox.operators.marts import Marts
 from farebox.plans.jobs import raw_to_staging as stage_month
 from farebox.plans.trips import DATASET_NAME
@@ -107,3 +108,8 @@ def export_report_csv(spark: SparkSession, data_dir: str) -> DataFrame:
         summary = export_summary(spark, name, path)
         out = summary if out is None else out.unionByName(summary)
     return _now(out)
+
+
+def feed_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How March's raw file differs from February's, column by column."""
+    return drift(_table(spark, data_dir, "trips_raw_next"), _table(spark, data_dir, "trips_raw"))

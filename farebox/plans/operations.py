@@ -10,8 +10,9 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from farebox.operators import monitor
+from farebox.operators import monitor, reliability
 from farebox.plans.workspace import table_path
 from farebox.session import new_run_folder
 from farebox.sources.run_state import read_run_state, upsert_run_snapshots
@@ -27,10 +28,13 @@ def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
-def job_run_state(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Upsert all run snapshots into a fresh run-state table and read it back."""
-    root = f"{new_run_folder(spark, 'run_state')}/job_run_state"
-    upsert_run_snapshots(_table(spark, data_dir, "job_runs"), root)
+def job_run_state(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Upsert the run snapshots week by week into the run-state table at ``root`` and read it back."""
+    root = root or f"{new_run_folder(spark, 'run_state')}/job_run_state"
+    snapshots = _table(spark, data_dir, "job_runs")
+    week = F.date_trunc("week", F.col("observed_on").cast("date"))
+    for row in snapshots.select(week.alias("week")).distinct().orderBy("week").collect():
+        upsert_run_snapshots(snapshots.where(week == row["week"]), root)
     return read_run_state(spark, root)
 
 
@@ -80,3 +84,23 @@ def overall_health_status(spark: SparkSession, data_dir: str, as_of: dt.datetime
         as_of,
         available,
     )
+
+
+def job_reliability(spark: SparkSession, data_dir: str, as_of: dt.datetime = DEFAULT_AS_OF,
+                    days_back: int = 30) -> DataFrame:
+    """Failures, streaks, run times, overruns and worker hours of every catalogued job."""
+    runs = monitor.run_state(_table(spark, data_dir, "job_runs"))
+    return reliability.job_reliability(runs, _table(spark, data_dir, "job_catalog"), as_of, days_back)
+
+
+def job_costs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What every job costs per day."""
+    runs = monitor.run_state(_table(spark, data_dir, "job_runs"))
+    return reliability.job_costs(_table(spark, data_dir, "service_costs"), runs, _table(spark, data_dir, "job_catalog"))
+
+
+def alarm_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Alarm firings as incidents, with the job runs that failed meanwhile."""
+    runs = monitor.run_state(_table(spark, data_dir, "job_runs"))
+    rules, catalog = _table(spark, data_dir, "alarm_rules"), _table(spark, data_dir, "job_catalog")
+    return reliability.alarm_incidents(threshold_alarms(spark, data_dir), rules, runs, catalog)

@@ -17,7 +17,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from farebox.operators import checks, dashboard, marts, profile, reports
+from farebox.operators import checks, dashboard, fares, marts, masking, profile, reports, zones
 from farebox.operators.clean import cleaning_audit as audit_raw
 from farebox.operators.clean import rejects_by_day as clean_rejects_by_day
 from farebox.operators.clean import rejects_by_rule, with_reject_reason
@@ -29,6 +29,8 @@ from farebox.sources.staging import month_folders
 DATASET_NAME = "NYC Yellow Taxi - February 2024"
 # The moment freshness is judged at when no other time is given.
 DEFAULT_AS_OF = dt.datetime(2024, 3, 1)
+# Forecasts learn from trips before this time: the last full week of the delivered month is left to check them.
+FORECAST_FROM = dt.datetime(2024, 2, 23)
 
 
 def _raw(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -339,3 +341,31 @@ def distinct_profile(spark, data_dir):
 
 def top_values(spark, data_dir):
     return profile.top_values(_raw(spark, data_dir))
+
+
+# ---------------------------------------------------------- zones and fares
+
+
+def zone_hotspots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trips that start and end in each taxi zone by hour and day type."""
+    return zones.zone_hotspots(workspace(spark, data_dir).staging())
+
+
+def zone_demand_forecast(spark: SparkSession, data_dir: str, cutoff: dt.datetime = FORECAST_FROM) -> DataFrame:
+    """Expected and actual pickups per zone and hour for the week from ``cutoff``."""
+    return zones.zone_demand_forecast(workspace(spark, data_dir).staging(), cutoff)
+
+
+def expected_fares(spark: SparkSession, data_dir: str, cutoff: dt.datetime = FORECAST_FROM) -> DataFrame:
+    """Trips from ``cutoff`` on with the fare that earlier trips suggest."""
+    return fares.expected_fares(workspace(spark, data_dir).staging(), cutoff)
+
+
+def fare_distance_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How closely fares follow distance under each rate code."""
+    return fares.fare_distance_correlation(workspace(spark, data_dir).staging())
+
+
+def masked_trips(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
+    """Staged trips for development use, with zones only where at least ``k`` trips share them."""
+    return masking.masked_trips(workspace(spark, data_dir).staging(), k)

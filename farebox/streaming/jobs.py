@@ -39,12 +39,12 @@ METRIC_KEYS = ("metric", "dimension", "period_start")
 LATENESS = "12 hours"
 
 
-def _start(stream: DataFrame, sink_root: str, checkpoint: str, available_now: bool,
-           processing_time: str | None) -> StreamingQuery:
+def _start(stream: DataFrame, sink_root: str, schema: str, keys: tuple[str, ...], checkpoint: str,
+           available_now: bool, processing_time: str | None) -> StreamingQuery:
     writer = (
         stream.writeStream.outputMode("update")
         .option("checkpointLocation", checkpoint)
-        .foreachBatch(batch_writer(sink_root))
+        .foreachBatch(batch_writer(sink_root, schema, keys))
     )
     if available_now:
         writer = writer.trigger(availableNow=True)
@@ -68,7 +68,8 @@ def start_daily_summary_stream(
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     trips = stage_trips(reader.parquet(source_dir))
-    return _start(daily_summary(trips), sink_root, checkpoint, available_now, processing_time)
+    mart = daily_summary(trips)
+    return _start(mart, sink_root, DAILY_SINK_SCHEMA, DAILY.grain, checkpoint, available_now, processing_time)
 
 
 def read_daily_summary(spark: SparkSession, sink_root: str) -> DataFrame:
@@ -114,7 +115,7 @@ def start_metric_windows_stream(
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     summary = metric_period_summary(reader.parquet(source_dir), period_seconds)
-    return _start(summary, sink_root, checkpoint, available_now, processing_time)
+    return _start(summary, sink_root, METRIC_SINK_SCHEMA, METRIC_KEYS, checkpoint, available_now, processing_time)
 
 
 def read_metric_windows(spark: SparkSession, sink_root: str) -> DataFrame:

@@ -62,3 +62,20 @@ def test_metric_stream_accepts_points_twelve_hours_late(spark, scratch):
     expected = metric_windows(spark.createDataFrame(everything, METRICS_SCHEMA), None)
     assert _rows(read_metric_windows(spark, sink)) == _rows(expected)
     assert read_metric_windows(spark, sink).where(F.col("sum_value") == 4.0).count() == 1
+
+
+def test_compacted_batches_read_the_same_from_fewer_folders(spark, scratch):
+    from farebox.sources.published import published
+    from farebox.streaming.upsert_sink import batch_writer, read_upserts
+
+    schema, expected = "k int, v int", {}
+    write = batch_writer(scratch, schema, ["k"], compact_every=4)
+    for batch_id in range(10):
+        rows = [(k, 100 * batch_id + k) for k in range(batch_id % 3, 6, 2)]
+        expected |= dict(rows)
+        for _ in range(2):  # a batch may be replayed
+            write(spark.createDataFrame(rows, schema), batch_id)
+        assert dict(map(tuple, read_upserts(spark, scratch, schema, ["k"]).collect())) == expected
+    assert list(published(spark, scratch).folders) == ["7"]
+    opened = {file.split("/")[-2] for file in read_upserts(spark, scratch, schema, ["k"]).inputFiles()}
+    assert len(opened) == 3  # the compacted folder and two batches since
