@@ -77,7 +77,9 @@ def _group_starts(table: pa.Table, n_keys: int) -> np.ndarray:
 
 def keep_rows(docs: DataFrame, kept: DataFrame, key: str, text: str) -> DataFrame:
     """The rows of ``docs`` whose key and text are in ``kept`` (key, text_key), each once, with all columns."""
-    marked = docs.select(F.struct("*").alias("doc"), F.col(key).alias("own_key"), F.xxhash64(text).alias("own_text"))
-    kept = kept.select(F.col(key).alias("kept_key"), "text_key")
-    same = F.col("own_key").eqNullSafe(F.col("kept_key")) & (F.col("own_text") == F.col("text_key"))
-    return marked.join(kept, same, "left_semi").dropDuplicates(["own_key", "own_text"]).select("doc.*")
+    # As text, which is never null, the key serves the join and the distinct rows alike: one shuffle for both.
+    own_key = F.coalesce(F.concat(F.lit("="), F.col(key).cast("string")), F.lit("")).alias("own_key")
+    marked = docs.select(F.struct("*").alias("doc"), own_key, F.xxhash64(text).alias("own_text"))
+    kept = kept.select(own_key, F.col("text_key").alias("own_text"))
+    names = ["own_key", "own_text"]
+    return marked.join(kept, names, "left_semi").dropDuplicates(names).select("doc.*")

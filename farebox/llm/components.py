@@ -24,9 +24,10 @@ def connected(links: DataFrame) -> DataFrame:
     found = None
     while not links.isEmpty():
         both = links.union(links.select("b", "a"))
-        follow = both.groupBy("a").agg(F.min("b").alias("b")).select(
+        # Written first, so that Spark can split the many nodes that follow one.
+        follow = stored(both.groupBy("a").agg(F.min("b").alias("b")).select(
             F.col("a").alias("node"), F.least("a", "b").alias("to")
-        )
+        ), "components")
         follow = stored(_jump(_jump(follow)), "components")
         if found is None:
             found = follow.select("node", F.col("to").alias("component"))

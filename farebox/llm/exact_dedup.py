@@ -96,11 +96,13 @@ def find_copies(docs: DataFrame, key: str = "doc_id", text: str = "text") -> Dat
         "recipe", F.struct("chunk_ids", F.when(F.col("unverified"), F.col("chunk_digests")).alias("digests"))
     )
     order = F.struct(-F.col("n_points"), F.col("key").isNull(), "key", "row")
-    groups = (
+    # Written first, so that Spark can split the rows of a large group in the join below.
+    groups = stored(
         recipes.groupBy("recipe")
         .agg(F.count("*").alias("copies"), F.min(order).alias("stays"))
         .where("copies > 1")
-        .select("recipe", "copies", F.col("stays.key").alias("stays_key"), F.col("stays.row").alias("stays_row"))
+        .select("recipe", "copies", F.col("stays.key").alias("stays_key"), F.col("stays.row").alias("stays_row")),
+        "copied-recipes",
     )
     alone = F.col("copies").isNull()
     return recipes.join(groups, "recipe", "left").select(

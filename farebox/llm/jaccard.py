@@ -1,16 +1,20 @@
 """Similarity join on word shingles: a MinHash forest, then exact comparison.
 
-Each text has MinHash values for several trees.  In a tree, texts that agree
-in the first values of its label share a branch.  Labels are as long as they
-can be, so that few texts share one, while a pair just at the threshold still
-meets in some tree with the required probability; more similar pairs meet more
-often.  Pairs whose signatures look similar tie texts into families, and
-within a family all pairs are compared exactly by their shingles.  A large
-branch or family is dealt out in pairs of blocks.
+Each text has MinHash values for several trees.  Sorted by these values, the
+texts of a tree form a trie: those that agree in the first values share a
+branch.  The search begins at the longest prefixes, which few texts share, and
+shortens them value by value, until a pair just at the threshold meets in some
+tree with the required probability; more similar pairs meet earlier.  A pair
+is looked at only where its common prefix ends, so a shorter prefix costs no
+more than the pairs that it adds.  Pairs whose signatures look similar tie
+texts into families, and within a family all pairs are compared exactly by
+their shingles.  A large branch or family is dealt out in pairs of blocks.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 import numpy as np
 import pyarrow as pa
 import xxhash
@@ -112,15 +116,31 @@ def _blocks(rows: DataFrame, group: str, blocks) -> DataFrame:
 
 
 def _branches(texts: DataFrame, depth: int) -> DataFrame:
-    """The texts that share a branch of some tree with another, with their signatures."""
+    """The texts that part in some tree after ``depth`` values, with their signatures.
+
+    ``following`` is the tree's next value: texts that agree in it as well have met at a longer prefix.
+    """
+    def values(tree: int, start: int, count: int):
+        return F.substring("signature", (tree * DEPTH + start) * 4 + 1, count * 4)
+
+    def following(tree: int):
+        # Nothing follows a whole label, so no two texts agree in it.
+        return F.col("node") if depth == DEPTH else F.xxhash64(values(tree, depth, 1))
+
     label = [
-        F.xxhash64(F.lit(tree), F.substring("signature", tree * DEPTH * 4 + 1, depth * 4)) for tree in range(TREES)
+        F.struct(
+            F.xxhash64(F.lit(tree), values(tree, 0, depth)).alias("branch"),
+            following(tree).alias("following"),
+        )
+        for tree in range(TREES)
     ]
-    labels = texts.select("node", F.explode(F.array(*label)).alias("branch"))
-    shared = labels.groupBy("branch").agg(F.count("*").alias("size")).where("size > 1")
-    members = labels.join(shared, "branch").join(texts.select("node", "signature"), "node")
+    labels = texts.select("node", F.inline(F.array(*label)))
+    parting = labels.groupBy("branch").agg(
+        F.count("*").alias("size"), F.min("following").alias("least"), F.max("following").alias("most")
+    ).where("least != most").select("branch", "size")
+    members = labels.join(parting, "branch").join(texts.select("node", "signature"), "node")
     return _blocks(members, "branch", F.ceil(F.col("size") / BLOCK_TEXTS)).select(
-        "branch", "low", "high", "own", "node", "signature"
+        "branch", "low", "high", "own", "node", "signature", "following"
     )
 
 
@@ -133,12 +153,13 @@ def _similar(branches: DataFrame, threshold: float) -> DataFrame:
             node = table.column(4).to_numpy()
             own = table.column(3).to_numpy()
             across = table.column(1).to_numpy() != table.column(2).to_numpy()
+            following = table.column(6).to_numpy()
             signatures = np.frombuffer(b"".join(table.column(5).to_pylist()), np.uint32).reshape(-1, VALUES)
             after = np.r_[group[1:], len(node)].repeat(np.diff(np.r_[group, len(node)])) - np.arange(len(node))
             pairs = []
             for step in range(1, int(after.max())):
                 a = np.flatnonzero(after > step)
-                a = a[~across[a] | (own[a] != own[a + step])]
+                a = a[(following[a] != following[a + step]) & (~across[a] | (own[a] != own[a + step]))]
                 for part in np.array_split(a, len(a) // 20_000 + 1):
                     close = (signatures[part] == signatures[part + step]).mean(axis=1) >= least
                     pairs.append((part[close], part[close] + step))
@@ -150,14 +171,14 @@ def _similar(branches: DataFrame, threshold: float) -> DataFrame:
     return branches.mapInArrow(run, "a long, b long")
 
 
-def _depth(threshold: float, recall: float) -> int:
-    """The most values of a label by which a pair just at the threshold is found with the required probability."""
-    return next((d for d in range(DEPTH, 1, -1) if 1 - (1 - threshold**d) ** TREES >= recall), 1)
-
-
 def _families(texts: DataFrame, threshold: float, recall: float) -> DataFrame:
     """Texts with a possible partner: ``node`` and ``component``."""
-    return connected(stored(_similar(_branches(texts, _depth(threshold, recall)), threshold), "similar"))
+    ties = []
+    for depth in range(DEPTH, 0, -1):
+        ties.append(stored(_similar(_branches(texts, depth), threshold), "similar"))
+        if 1 - (1 - threshold**depth) ** TREES >= recall:
+            break
+    return connected(reduce(DataFrame.union, ties))
 
 
 def intersections(shingles: np.ndarray, runs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

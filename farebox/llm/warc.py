@@ -142,12 +142,14 @@ def mark_revisits(pages: DataFrame, least_bytes: int = 100) -> DataFrame:
     marked = pages.select(
         "page_id", "url", F.coalesce("html", F.lit("")).alias("html"), F.sha2(payload, 256).alias("digest")
     )
-    repeated = (
+    # Written first, so that Spark can split the pages of a frequent payload in the join below.
+    repeated = stored(
         marked.where(F.octet_length("html") >= least_bytes)
         .groupBy("digest")
         .agg(F.min("page_id").alias("first"), F.count("*").alias("times"))
         .where("times > 1")
-        .select("digest", "first")
+        .select("digest", "first"),
+        "repeated-payloads",
     )
     refers = F.when(~F.col("page_id").eqNullSafe(F.col("first")), F.col("first"))
     return marked.join(repeated, "digest", "left").select("page_id", "url", "html", "digest", refers.alias("refers_to"))
