@@ -152,7 +152,7 @@ def take_back(spark: SparkSession, root: str, number: int, database: str | None
     No data is copied or deleted: the withdrawn version can still be read.
     Taking it back again changes nothing.  Fails if later runs built on it.
     """
-    now, withdrawn, before = (published(spark, root, n) if n != 0 else Version(0, {}) for n in (None, number, number - 1))
+    now, withdrawn, before = (published(spark, root, n) for n in (None, number, number - 1))
     if now.folders == withdrawn.folders:
         now = publish(spark, root, before.folders, now)
     elif now.folders != before.folders:
