@@ -11,7 +11,8 @@ again replaces that month alone; a faulty run can be taken back.
 from __future__ import annotations
 
 from collections.abc import Callable
-from functools import reduce
+from concurrent.futures import ThreadPoolExecutor
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -33,9 +34,6 @@ from farebox.sources.raw import DEFAULT_DATASET, conform_raw, land_raw_month, mo
 from farebox.sources.staging import read_months, write_month
 from farebox.sources.warehouse import create_database, register_typed, write_typed
 
-# Layers that hold a folder for each month; the others hold one for all months.
-MONTHLY = ("raw", "quarantine", "staging", "shares", "amounts")
-
 
 class MartsDisagree(RuntimeError):
     """The marts do not account for the same trips or revenue."""
@@ -75,6 +73,13 @@ class Lake:
         return Marts(*(self.spark.read.parquet(f"{self.folder('typed')}/{spec.name}") for spec in MARTS))
 
 
+def _together(jobs: list[Callable]) -> None:
+    """Runs small independent writes at once, which keeps executors busy between them."""
+    with ThreadPoolExecutor(max_workers=len(jobs)) as pool:
+        for job in [pool.submit(job) for job in jobs]:
+            job.result()
+
+
 def merge_month(lake: Lake, staged: DataFrame, source_month: str) -> dict[str, str]:
     """Stages one month and brings all five marts up to date; returns the new folders, not yet published.
 
@@ -85,13 +90,15 @@ def merge_month(lake: Lake, staged: DataFrame, source_month: str) -> dict[str, s
     month = f"{SOURCE_MONTH}={source_month}"
     new = {f"staging/{source_month}": f"staging/{write_month(staged, f'{root}/staging', source_month)}"}
     staged = read_months(spark, f"{root}/staging", [f"{root}/{folder}" for folder in new.values()])
-    for layer, rows in (("shares", month_share(staged)), ("amounts", amount_counts(staged))):
-        new[f"{layer}/{source_month}"] = f"{layer}/{run}/{month}"
-        rows.write.parquet(f"{root}/{layer}/{run}/{month}")
+    new |= {f"{layer}/{source_month}": f"{layer}/{run}/{month}" for layer in ("shares", "amounts")}
+    _together([
+        lambda: month_share(staged).write.parquet(f"{root}/shares/{run}/{month}"),
+        lambda: amount_counts(staged).write.parquet(f"{root}/amounts/{run}/{month}"),
+    ])
     folders = lake.version.folders | new
     shares, amounts = (spark.read.parquet(*lake.months(layer, folders)) for layer in ("shares", "amounts"))
-    for spec, mart in zip(MARTS, marts_from_shares(shares, amounts)):
-        write_curated(mart, f"{root}/marts/{run}", spec)
+    marts = marts_from_shares(shares, amounts)
+    _together([partial(write_curated, mart, f"{root}/marts/{run}", spec) for spec, mart in zip(MARTS, marts)])
     return new | {"marts": f"marts/{run}"}
 
 
@@ -138,8 +145,8 @@ def refresh_month(
         for spec in MARTS
     }
     write_typed(with_files, done.folder("typed"), done.folder("typed_rejects"))
-    for name, report in exported_reports(marts).items():
-        export_csv(report, f"{done.folder('exports')}/{name}")
+    reports = exported_reports(marts).items()
+    _together([partial(export_csv, report, f"{done.folder('exports')}/{name}") for name, report in reports])
     done = Lake(spark, root, publish(spark, root, done.version.folders, lake.version))
     if database:
         register_lake(done, database)
