@@ -59,13 +59,11 @@ def remove_shared_lines(
         "lines",
     )
     shared = stored(shared_lines(lines.where("site is not null").select("line", "site"), least_sites), "shared-lines")
-    # Written first, so that Spark can split the copies of one text in the join below.
-    hits = stored(
+    hits = (
         lines.select("own_text", "line")
         .join(shared, "line", "left_semi")
         .groupBy("own_text")
-        .agg(F.collect_set("line").alias("shared")),
-        "texts-with-shared-lines",
+        .agg(F.collect_set("line").alias("shared"))
     )
     kept = [name for name in docs.columns if name not in ("n_lines", "n_removed")]
     found = docs.select(F.struct(*kept).alias("doc"), own_text.alias("own_text")).join(hits, "own_text", "left")
