@@ -9,7 +9,6 @@ each.  What a lost task left behind is not in it.
 
 from __future__ import annotations
 
-import json
 import os
 import struct
 import uuid
@@ -18,59 +17,18 @@ import zlib
 import numpy as np
 import pyarrow as pa
 import pyarrow.fs
-import regex
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from farebox.llm.batches import once_per_worker, texts_of
+from farebox.llm.byte_tokens import CachedTokenizer
 from farebox.llm.range_coder import BLOCK, decode_blocks, encode_blocks
 from farebox.llm.token_counts import in_parts
 from farebox.session import stored
 
-MAGIC = b"FBIDS001"
+MAGIC = b"FBIDS002"
 TOGETHER = 2048  # blocks coded side by side
-#: How byte-level tokenizers of this family split texts before merging.
-WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
-
-
-class CachedTokenizer:
-    """A byte-level tokenizer that encodes each distinct word once; one for each worker."""
-
-    def __init__(self, definition: str, most: int = 600_000):
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark's tasks use the cores
-        from tokenizers import Tokenizer
-
-        self.tokenizer = Tokenizer.from_str(definition)
-        parts = json.loads(definition)
-        self.added = [token["content"] for token in parts["added_tokens"]]
-        before = parts["pre_tokenizer"] or {}
-        self.by_word = before.get("type") == "ByteLevel" and before.get("use_regex", True) and not (
-            before["add_prefix_space"] or parts["normalizer"]
-        )
-        self.words: dict[str, bytes] = {}
-        self.most = most
-
-    def _encode(self, texts: list[str]) -> list[bytes]:
-        found = self.tokenizer.encode_batch(texts, add_special_tokens=False)
-        return [np.array(one.ids, "<u4").tobytes() for one in found]
-
-    def encode(self, texts: list[str]) -> list[bytes]:
-        """The packed ids of each text, as the library gives them."""
-        whole = [not self.by_word or any(token in text for token in self.added) for text in texts]
-        split = [[text] if alone else WORDS.findall(text) for text, alone in zip(texts, whole)]
-        words = set().union(*split)
-        new = list(words - self.words.keys())
-        if len(self.words) + len(new) > self.most:
-            self.words.clear()
-            new = list(words)
-        self.words.update(zip(new, self._encode(new)))
-        out = [b"".join(map(self.words.__getitem__, one)) for one in split]
-        for text in (one[0] for one, alone in zip(split, whole) if alone):
-            self.words.pop(text, None)
-        return out
-
-
 def _write_file(folder: str, docs) -> dict | None:
     """Writes one file from an iterator of (key, packed ids)."""
     first = next(docs, None)
@@ -85,7 +43,7 @@ def _write_file(folder: str, docs) -> dict | None:
 
         def flush(count: int) -> None:
             ids = np.concatenate(held) if held else np.zeros(0, np.uint32)
-            for size, crc, code in encode_blocks(ids[:count].astype(np.int64)):
+            for size, crc, code in encode_blocks(ids[:count]):
                 out.write(struct.pack("<III", size, crc, len(code)) + code)
             held[:] = [ids[count:]]
 

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from farebox.llm import exact_dedup, jaccard, line_dedup, mixing, pieces, quality, token_counts, token_files
+from farebox.llm.byte_tokens import CachedTokenizer
 from farebox.llm.range_coder import BLOCK, LAST_ID, decode_blocks, encode_blocks
 from farebox.session import folder_uri
 
@@ -127,6 +128,31 @@ def test_token_files_match_the_library(docs, none, tmp_path):
     assert token_files.read_documents(token_files.write_tokens(none, folder_uri(str(tmp_path)))).count() == 0
 
 
+def test_bytes_of_odd_texts_match_the_library():
+    from tokenizers import Tokenizer
+
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")) as file:
+        definition = file.read()
+    #: Made up: apostrophes, white space and letters of many kinds, and the text of an added token.
+    parts = ["'", "'s", "'re", "'LL", "'d", "r", "e", "Bä", "中", "１7", " ", "  ", "\n", "\t", "\u00a0", "\u0085", "\x1c", "!", "😀", "²", "<|endoftext|>"]
+    pick = random.Random(5)
+    texts = ["".join(pick.choices(parts, k=pick.randint(0, 12))) for _ in range(5000)] + ["", "long" * 30_000]
+    expected = Tokenizer.from_str(definition).encode_batch(texts, add_special_tokens=False)
+    encoder = CachedTokenizer(definition, most=1000)
+    found = [ids for at in range(0, len(texts), 500) for ids in encoder.encode(texts[at : at + 500])]
+    assert [np.frombuffer(ids, "<u4").tolist() for ids in found] == [one.ids for one in expected]
+    assert encoder.encode([]) == [] and encoder.encode(["", ""]) == [b"", b""]
+
+
+def test_files_of_several_groups_of_blocks(tmp_path, monkeypatch):
+    monkeypatch.setattr(token_files, "TOGETHER", 2)
+    draw = np.random.default_rng(2)
+    docs = [(i, draw.integers(0, 50_000, size).astype("<u4")) for i, size in enumerate([5, 0, 3 * BLOCK, 2 * BLOCK - 5, 1, 4 * BLOCK])]
+    written = token_files._write_file(folder_uri(str(tmp_path)), ((i, ids.tobytes()) for i, ids in docs))
+    found = list(token_files.read_file(written["path"]))
+    assert [i for i, _ in found] == [i for i, _ in docs] and all((a == b).all() for (_, a), (_, b) in zip(found, docs))
+
+
 def test_range_coder_round_trip():
     draw = np.random.default_rng(1)
     for ids in (np.zeros(0, int), np.array([LAST_ID]), draw.integers(0, LAST_ID + 1, 2 * BLOCK + 7), np.full(BLOCK, 3)):
