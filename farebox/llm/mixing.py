@@ -23,25 +23,6 @@ MOST_BROADCAST = 50_000  # sources; one row of about 100 bytes each
 WORD = r"[^\x20\x09-\x0D]+"
 
 
-def fill_targets(sizes: Sequence[float], weights: Sequence[float], epochs: float = 3.0) -> list[float]:
-    """Shares the sum of the sizes by weight, none above ``epochs`` times its size."""
-    caps = [epochs * size for size in sizes]
-    targets = [0.0] * len(sizes)
-    free, left = set(range(len(sizes))), float(sum(sizes))
-    while free:
-        level = left / sum(weights[i] for i in free)
-        full = {i for i in free if weights[i] * level >= caps[i]}
-        if not full:
-            for i in free:
-                targets[i] = weights[i] * level
-            break
-        for i in full:
-            targets[i] = caps[i]
-            left -= caps[i]
-        free -= full
-    return targets
-
-
 def mix_sources(
     docs: DataFrame,
     weights: Sequence[float] = (1.0, 2.0, 3.0),
@@ -107,25 +88,68 @@ def _order(key: Column, text: Column, seed: int) -> Column:
     return F.xxhash64(F.lit(seed), key, text)
 
 
+def _in_turn(sizes: DataFrame, weights: Sequence[float]) -> DataFrame:
+    """Adds the ``turn`` of each source in the repeating weights, and its ``weight``."""
+    ordered = stored(
+        sizes.orderBy(F.col("mix_source").asc_nulls_last()).withColumn("place", F.monotonically_increasing_id()),
+        "mix-sources",
+    )
+    part, row = F.shiftright("place", 33), F.col("place").bitwiseAND(F.lit((1 << 33) - 1))
+    counts = ordered.groupBy(part.alias("part")).agg(F.count("*").alias("sources"))
+    before = F.sum("sources").over(Window.orderBy("part")) - F.col("sources")  # one row for each partition
+    starts = F.broadcast(counts.select("part", before.alias("start")))
+    turn = ((F.col("start") + row) % len(weights)).cast("int")
+    weight = F.element_at(F.array(*(F.lit(float(one)) for one in weights)), F.col("turn") + 1)
+    numbered = ordered.join(starts, part == F.col("part")).withColumn("turn", turn)
+    return numbered.select("mix_source", "source_size", "turn", weight.alias("weight"))
+
+
+def water_level(sources: DataFrame, weights: Sequence[float], epochs: float) -> float:
+    """The words for each unit of weight at which all sources together hold as many words as before.
+
+    Each pass clamps the sources that the level so far fills, and shares what
+    they leave among the others; it ends when no further source is full.
+    Passes add up whole numbers only, so reruns agree to the last bit.
+    """
+    level = 0.0
+    while True:
+        full = F.col("weight") * F.lit(level) >= F.col("source_size") * F.lit(float(epochs))
+        total, clamped, *free = sources.agg(
+            F.sum("source_size"),
+            F.sum(F.when(full, F.col("source_size")).otherwise(0)),
+            *(F.count_if(~full & (F.col("turn") == turn)) for turn in range(len(weights))),
+        ).first()
+        weight = sum(one * count for one, count in zip(weights, free))
+        if not weight or (total - epochs * clamped) / weight <= level:
+            return level
+        level = (total - epochs * clamped) / weight
+
+
+def fill_targets(sizes: DataFrame, weights: Sequence[float], epochs: float = 3.0) -> DataFrame:
+    """Shares the sum of all sizes by weight, no source above ``epochs`` times its size.
+
+    ``sizes`` has one row for each source: mix_source and source_size.  Adds ``target``.
+    """
+    sources = stored(_in_turn(sizes, weights), "mix-weights")
+    level = water_level(sources, weights, epochs)
+    target = F.least(F.col("weight") * F.lit(level), F.col("source_size") * F.lit(float(epochs)))
+    return sources.select("mix_source", "source_size", target.alias("target"))
+
+
+def _small(plan: DataFrame) -> DataFrame:
+    return F.broadcast(plan) if plan.count() <= MOST_BROADCAST else plan
+
+
 def _plan(slices: DataFrame, weights: Sequence[float], epochs: float) -> DataFrame:
     """Per source: its target, whole repetitions, and the slice where the extra one ends."""
-    spark = slices.sparkSession
     sizes = slices.groupBy("mix_source").agg(F.sum("words").alias("source_size"))
-    sources = sorted(
-        (tuple(row) for row in sizes.collect()),  # one row for each source
-        key=lambda row: (row[0] is None, row[0]),
+    whole = F.floor(F.coalesce(F.try_divide("target", "source_size"), F.lit(0.0)) + 1e-9).cast("int")
+    planned = (
+        fill_targets(sizes, weights, epochs)
+        .withColumn("whole", whole)
+        .withColumn("extra", F.greatest(F.lit(0.0), F.col("target") - F.col("whole") * F.col("source_size")))
     )
-    cycle = [weights[i % len(weights)] for i in range(len(sources))]
-    targets = fill_targets([row[1] for row in sources], cycle, epochs)
-    rows = []
-    for (name, size), target in zip(sources, targets):
-        whole = int(target / size + 1e-9) if size else 0
-        rows.append((name, size, target, whole, max(0.0, target - whole * size)))
-    kind = slices.schema["mix_source"].dataType.simpleString()
-    planned = spark.createDataFrame(
-        rows, f"mix_source {kind}, source_size long, target double, whole int, extra double"
-    )
-    planned = F.broadcast(planned) if len(rows) <= MOST_BROADCAST else planned
+    planned = _small(stored(planned, "mix-targets"))
     # At most SLICES rows for each source.
     before = F.sum("words").over(Window.partitionBy("mix_source").orderBy("slice")) - F.col("words")
     edges = (
@@ -136,8 +160,7 @@ def _plan(slices: DataFrame, weights: Sequence[float], epochs: float) -> DataFra
         .select("name", F.col("slice").alias("edge"), "edge_words", (F.col("edge_words") / F.col("words")).alias("edge_share"))
     )
     plan = planned.join(edges, F.col("mix_source").eqNullSafe(F.col("name")), "left").drop("name", "extra")
-    plan = stored(plan, "mix-plan")
-    return F.broadcast(plan) if len(rows) <= MOST_BROADCAST else plan
+    return _small(stored(plan, "mix-plan"))
 
 
 def _with_last(plan: DataFrame, docs: DataFrame, seed: int) -> DataFrame:
@@ -150,8 +173,7 @@ def _with_last(plan: DataFrame, docs: DataFrame, seed: int) -> DataFrame:
     fits = words.withColumn("upto", upto).where("upto <= edge_words + 1e-3")
     last = fits.groupBy("own_source").agg(F.max("order").alias("last"))
     plan = plan.join(last, F.col("mix_source").eqNullSafe(F.col("own_source")), "left").drop("own_source")
-    plan = stored(plan, "mix-plan")
-    return F.broadcast(plan) if plan.count() <= MOST_BROADCAST else plan
+    return _small(stored(plan, "mix-plan"))
 
 
 def repeat_documents(mixed: DataFrame, text: str = "text") -> DataFrame:
@@ -174,6 +196,18 @@ def repeat_documents(mixed: DataFrame, text: str = "text") -> DataFrame:
     )
 
 
+def mixed_documents(docs: DataFrame, key: str = "doc_id", text: str = "text", source: str = "source") -> DataFrame:
+    """Whole documents repeated or left out as ``mix_sources`` decides, with all their own columns.
+
+    Null and empty texts hold no words and are left out; rows with the same
+    key and text are treated alike.  Columns may have any names.
+    """
+    names = {name: f"column_{i}" for i, name in enumerate(docs.columns)}
+    renamed = docs.toDF(*names.values())
+    mixed = mix_sources(renamed, key=names[key], text=names[text], source=names[source], whole_documents=True)
+    return repeat_documents(mixed, names[text]).toDF(*docs.columns)
+
+
 def leading_words(text: Column, count: Column) -> Column:
     """The text up to the end of so many words."""
     pieces = F.split(text, r"(?<=[^\x20\x09-\x0D])(?=[\x20\x09-\x0D])")

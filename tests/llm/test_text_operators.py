@@ -162,9 +162,35 @@ def test_range_coder_round_trip():
         decode_blocks([(size, zlib.crc32(b"other"), code)])
 
 
-def test_water_filling_and_mix(docs, none):
-    assert mixing.fill_targets([10, 10, 80], [1, 1, 1]) == [30, 30, 40]
-    assert mixing.fill_targets([0, 5], [1, 2]) == [0, 5]
+def filled(sizes, weights, epochs=3.0):
+    """Targets by clamping one source after the other, the one that is full first in front."""
+    targets, left, free = {}, float(sum(sizes)), sum(weights[i % len(weights)] for i in range(len(sizes)))
+    for i in sorted(range(len(sizes)), key=lambda i: sizes[i] / weights[i % len(weights)]):
+        weight = weights[i % len(weights)]
+        targets[i] = min(epochs * sizes[i], left * weight / free)
+        left, free = left - targets[i], free - weight
+    return [targets[i] for i in range(len(sizes))]
+
+
+def test_water_filling(spark):
+    pick = random.Random(3)
+    many = [int(pick.paretovariate(0.6)) for _ in range(3000)]
+    for sizes, weights in ([10, 10, 80], [1]), ([0, 5], [1, 2]), ([0, 0], [1]), ([7], [2]), (many, [1, 2, 3]), ([], [1]):
+        # The last source has no name and comes after the others; the rows are in no order.
+        rows = [(f"s{i:05}" if i < len(sizes) - 1 else None, size) for i, size in enumerate(sizes)]
+        pick.shuffle(rows)
+        found = mixing.fill_targets(spark.createDataFrame(rows, "mix_source string, source_size long"), weights).collect()
+        found = sorted(found, key=lambda row: (row.mix_source is None, row.mix_source))
+        assert [row.target for row in found] == pytest.approx(filled(sizes, weights))
+
+
+def test_mixed_documents_keep_columns_of_any_name(docs):
+    mixed = mixing.mixed_documents(docs)
+    assert mixed.columns == docs.columns
+    assert {(row.taken, row["size"], row.component) for row in mixed.collect()} == {(2, 4, 3)}
+
+
+def test_mix(docs, none):
     mixed = mixing.mix_sources(docs)
     rows = mixed.collect()
     assert len(rows) == len(TEXTS) and rows == mixing.mix_sources(docs).collect()
@@ -187,7 +213,7 @@ def test_the_corpus_mix_cuts_no_document(spark):
     mixed = corpus_pipeline.mix(spark, docs, "").collect()
     assert all(row.text == texts[row.doc_id] for row in mixed)
     size = {name: sum(len(text.split()) for _, text, source in rows if source == name) for name in ("large", "small")}
-    targets = dict(zip(size, mixing.fill_targets(list(size.values()), [1.0, 2.0])))
+    targets = dict(zip(size, filled(list(size.values()), [1.0, 2.0])))
     assert targets["large"] < size["large"]
     for name, target in targets.items():
         assert 0 <= target - sum(len(row.text.split()) for row in mixed if row.source == name) < 50
