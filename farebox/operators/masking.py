@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from farebox.session import stored
+
 TIME = ("pickup_date", "time_of_day_category")
 ZONES = ("PULocationID", "DOLocationID")
 PUBLISHED = (*TIME, *ZONES, "trip_distance", "payment_method", "fare_amount", "tip_amount", "total_amount")
@@ -19,7 +21,7 @@ def masked_trips(staged: DataFrame, k: int = 5) -> DataFrame:
     zones are a zone of their own.  Groups are decided from their counts; the
     trips are only then joined to them.
     """
-    trips = staged.dropDuplicates()
+    trips = stored(distinct_trips(staged).select(*PUBLISHED), "masked")
     groups = trips.groupBy(*TIME, *ZONES).agg(F.count(F.lit(1)).alias("n"))
     no_zone = F.lit(None).cast("int")
     kept = groups.where(F.col("n") >= k).withColumns({"pickup": F.col(ZONES[0]), "dropoff": F.col(ZONES[1])})
@@ -38,5 +40,18 @@ def masked_trips(staged: DataFrame, k: int = 5) -> DataFrame:
     return joined.select(*[F.col(zones.get(name, f"t.{name}")).alias(name) for name in PUBLISHED])
 
 
+def distinct_trips(staged: DataFrame) -> DataFrame:
+    """Each trip once.
+
+    Hardly any trip repeats, so looking for repeats in every input split would
+    hold the whole split in memory and drop next to nothing.  Equal rows are
+    brought together first, in partitions whose size Spark bounds.  Fractions
+    are left out of the partitioning: Spark normalizes them before it compares
+    rows, and would then shuffle once more.
+    """
+    exact = [name for name, kind in staged.dtypes if kind not in ("double", "float")]
+    return staged.repartition(*exact).dropDuplicates()
+
+
 def _same(a: str, b: str, names: tuple[str, ...]):
     return [F.col(f"{a}.{name}").eqNullSafe(F.col(f"{b}.{name}")) for name in names]

@@ -4,6 +4,7 @@ import datetime as dt
 
 from farebox.operators import monitor
 from farebox.operators.marts import daily_summary
+from farebox.operators.masking import distinct_trips
 from farebox.plans.jobs import stage_trips
 from farebox.plans.workspace import workspace
 
@@ -36,6 +37,11 @@ def test_staging_runs_without_python_evaluation(spark, sf01):
     assert "Exchange" not in plan
 
 
+def test_repeated_trips_are_looked_for_only_where_equal_trips_meet(spark, sf01):
+    plan = _plan(distinct_trips(stage_trips(spark.read.parquet(f"{sf01}/trips_raw.parquet"))))
+    assert plan.count("Exchange") == 1 and plan.rindex("Aggregate") < plan.index("Exchange")
+
+
 def test_report_joins_broadcast_nothing_big(spark, sf01):
     marts = workspace(spark, sf01).marts()
     from farebox.operators import reports
