@@ -5,6 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Days from the start of the count of whole seconds to 1970: no trip is from before 768 BC.
+_DAYS_BEFORE = 1_000_000
+
 
 def epoch_ntz() -> Column:
     """Zero of the wall-clock time line; differences from it give epoch seconds
@@ -29,9 +32,12 @@ def epoch_seconds(ts: Column | str) -> Column:
     """Whole seconds from 1970-01-01 00:00:00 to a wall-clock timestamp.
 
     The fraction of a second is dropped first (floor), so two times in the same
-    second give the same value.
+    second give the same value.  Intervals are cut towards zero, so times are
+    counted from long before 1970, where cutting and floor agree; this keeps
+    decimals out of a step that every trip takes twice.
     """
-    return F.floor(_since_epoch(ts)).cast("bigint")
+    since = as_col(ts) - epoch_ntz() + F.make_dt_interval(F.lit(_DAYS_BEFORE))
+    return since.cast("interval second").cast("bigint") - _DAYS_BEFORE * 86_400
 
 
 def epoch_micros(ts: Column | str) -> Column:

@@ -24,6 +24,21 @@ def round_half_away(value: Column | str, places: int) -> Column:
     return F.round(exact, places).cast("double")
 
 
+def round_doubles(value: Column | str, places: int) -> Column:
+    """What :func:`round_half_away` gives for a double, for columns of very many rows.
+
+    Only values near a half, large ones and NaN need the decimal; for the others
+    the nearest whole number of 10^-places is the same without it.
+    """
+    scale = 10.0**places
+    scaled = as_col(value) * F.lit(scale)
+    off_half = F.abs(F.abs(scaled - F.rint(scaled)) - 0.5) > 1e-5
+    # Adding zero turns -0.0 into 0.0, as decimals have no negative zero.
+    return F.when((F.abs(scaled) < 1e9) & off_half, F.rint(scaled) / F.lit(scale) + 0.0).otherwise(
+        round_half_away(value, places)
+    )
+
+
 def ratio(numerator: Column | str, denominator: Column | str) -> Column:
     """numerator / denominator as a double, null when the denominator is 0 or null."""
     return F.try_divide(as_col(numerator).cast("double"), as_col(denominator).cast("double"))

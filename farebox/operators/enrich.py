@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from farebox.functions import labels
-from farebox.functions.numeric import ratio, round_half_away
+from farebox.functions.numeric import ratio, round_doubles
 from farebox.schemas import DERIVED_COLUMNS
 
 PICKUP = "tpep_pickup_datetime"
@@ -43,7 +43,7 @@ def day_type(df: DataFrame) -> DataFrame:
 
 def average_speed(df: DataFrame) -> DataFrame:
     hours = F.col("trip_duration_minutes") / F.lit(60.0)
-    return df.withColumn("average_speed_mph", round_half_away(ratio("trip_distance", hours), 2))
+    return df.withColumn("average_speed_mph", round_doubles(ratio("trip_distance", hours), 2))
 
 
 def payment_method(df: DataFrame) -> DataFrame:
@@ -59,7 +59,7 @@ def rate_code_desc(df: DataFrame) -> DataFrame:
 
 
 def fare_per_mile(df: DataFrame) -> DataFrame:
-    return df.withColumn("fare_per_mile", round_half_away(ratio("fare_amount", "trip_distance"), 2))
+    return df.withColumn("fare_per_mile", round_doubles(ratio("fare_amount", "trip_distance"), 2))
 
 
 def data_quality_flag(df: DataFrame) -> DataFrame:

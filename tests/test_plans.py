@@ -37,6 +37,11 @@ def test_staging_runs_without_python_evaluation(spark, sf01):
     assert "Exchange" not in plan
 
 
+def test_trip_durations_are_counted_without_decimals(spark, sf01):
+    plan = _plan(stage_trips(spark.read.parquet(f"{sf01}/trips_raw.parquet")))
+    assert "decimal(20,6)" not in plan
+
+
 def test_repeated_trips_are_looked_for_only_where_equal_trips_meet(spark, sf01):
     plan = _plan(distinct_trips(stage_trips(spark.read.parquet(f"{sf01}/trips_raw.parquet"))))
     assert plan.count("Exchange") == 1 and plan.rindex("Aggregate") < plan.index("Exchange")
